@@ -40,6 +40,7 @@ class _Entry:
     obs: Observation | None = None
     prev: "_Entry | None" = None  # the entry whose row count precedes a deletion
     value: int | None = None
+    metric: str = "changed"
 
 
 @dataclass
@@ -82,7 +83,10 @@ class CleaningRun:
         after = fn(before)
         changed = None
         for c in cols:
-            e = ~F.col(c).eqNullSafe(F.col(f"__old_{c}"))
+            new, old = F.col(c), F.col(f"__old_{c}")
+            if after.schema[c].dataType != after.schema[f"__old_{c}"].dataType:
+                new, old = new.cast("string"), old.cast("string")
+            e = ~new.eqNullSafe(old)
             changed = e if changed is None else (changed | e)
         obs = Observation(self._name())
         after = after.observe(obs, F.count_if(changed).alias("changed"),
@@ -92,6 +96,38 @@ class CleaningRun:
         self.entries.append(entry)
         return self
 
+    def update_group(self, steps: list[tuple[str, Callable[[DataFrame], DataFrame], Iterable[str], str]],
+                     reads_twice: bool = True) -> "CleaningRun":
+        """Apply several updates after one lineage cut and log each separately.
+
+        The steps must change disjoint columns and none may read a column that
+        another changes, so their order inside the group does not matter; this
+        lets independent lookups share one materialisation.
+        """
+        if reads_twice:
+            self.cut()
+        all_cols = [c for _, _, cols, _ in steps for c in cols]
+        df = self.df.withColumns({f"__old_{c}": F.col(c) for c in all_cols})
+        for _, fn, _, _ in steps:
+            df = fn(df)
+        metrics, entries = [], []
+        for i, (operation, _, cols, notes) in enumerate(steps):
+            changed = None
+            for c in cols:
+                new, old = F.col(c), F.col(f"__old_{c}")
+                if df.schema[c].dataType != df.schema[f"__old_{c}"].dataType:
+                    new, old = new.cast("string"), old.cast("string")
+                e = ~new.eqNullSafe(old)
+                changed = e if changed is None else (changed | e)
+            metrics.append(F.count_if(changed).alias(f"changed_{i}"))
+            entries.append(_Entry(operation, notes, "update"))
+        obs = Observation(self._name())
+        self.df = df.observe(obs, *metrics).drop(*[f"__old_{c}" for c in all_cols])
+        for i, e in enumerate(entries):
+            e.obs, e.metric = obs, f"changed_{i}"
+            self.entries.append(e)
+        return self
+
     def delete(self, operation: str, fn: Callable[[DataFrame], DataFrame], notes: str = "",
                reads_twice: bool = False) -> "CleaningRun":
         """Apply a row-removing ``fn`` and log how many rows it removed."""
@@ -127,7 +163,7 @@ class CleaningRun:
             return e.value
         metrics = e.obs.get
         if e.kind == "update":
-            return int(metrics["changed"])
+            return int(metrics[e.metric])
         if e.kind == "rows":
             return int(metrics["rows"])
         before = self._count_rows(e.prev)

@@ -62,10 +62,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and restart its plan.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and continue from the files.
 
-    Reliable checkpoints survive executor loss, unlike local checkpoints.
+    Like a reliable checkpoint it survives executor loss and restarts the plan,
+    but columnar files are faster to write and read back than serialized rows,
+    and later steps read only the columns they need.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
