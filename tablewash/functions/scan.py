@@ -58,3 +58,28 @@ def position_in_group(df: DataFrame, keys: Sequence[str], order_col: str, out: s
                       block: int = DEFAULT_BLOCK) -> DataFrame:
     """1-based position of each row within its group, ordered by ``order_col``."""
     return running_total(df, keys, order_col, out, block=block)
+
+
+def average_ranks(counts: DataFrame, keys: Sequence[str], value: str, count_col: str, out: str,
+                  buckets: int = 1024) -> DataFrame:
+    """Average rank (ties share the mean of their positions) of each distinct
+    ``value`` within ``keys``, from a table of (keys, value, count) rows.
+
+    Each group's value range is cut into ``buckets`` equal-width ranges, so a
+    group with billions of distinct values is ranked by many tasks: rows are
+    ranked inside their (group, range) and offset by the running total of the
+    earlier ranges, which has at most ``buckets`` rows per group.
+    """
+    keys = list(keys)
+    bounds = counts.groupBy(*keys).agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"))
+    width = (F.col("__hi") - F.col("__lo")) / F.lit(buckets)
+    bucket = F.when(width > 0, F.least(F.floor((F.col(value) - F.col("__lo")) / width),
+                                       F.lit(buckets - 1))).otherwise(F.lit(0))
+    staged = counts.join(bounds, keys).withColumn("__bkt", bucket.cast("int")).drop("__lo", "__hi")
+    totals = staged.groupBy(*keys, "__bkt").agg(F.sum(count_col).alias("__bt"))
+    earlier = Window.partitionBy(*keys).orderBy("__bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "__bkt", F.coalesce(F.sum("__bt").over(earlier), F.lit(0)).alias("__off"))
+    joined = staged.join(offsets, keys + ["__bkt"])
+    upto = Window.partitionBy(*keys, "__bkt").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cum = F.col("__off") + F.sum(count_col).over(upto)
+    return joined.withColumn(out, cum - (F.col(count_col) - 1) / 2.0).drop("__bkt", "__off")

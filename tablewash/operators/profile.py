@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions import text as T
+from tablewash.functions.scan import average_ranks
 
 # Sub-partitions per column for the first round of top-k selection.
 TOPK_SPREAD = 64
@@ -213,9 +214,8 @@ def _pairs_long(df: DataFrame, cols: Sequence[str], value) -> DataFrame:
 def _average_ranks(long: DataFrame, side: str) -> DataFrame:
     """Average rank (ties share the mean rank) of each distinct value per pair."""
     counts = long.groupBy("a", "b", side).agg(F.count(F.lit(1)).alias("__n"))
-    upto = Window.partitionBy("a", "b").orderBy(side).rowsBetween(Window.unboundedPreceding, 0)
-    cum = F.sum("__n").over(upto)
-    return counts.select("a", "b", side, (cum - (F.col("__n") - 1) / 2.0).alias(f"r{side}"))
+    ranked = average_ranks(counts, ["a", "b"], side, "__n", f"r{side}")
+    return ranked.select("a", "b", side, f"r{side}")
 
 
 def profile_correlations(df: DataFrame, cols: Sequence[str], value=None) -> DataFrame:

@@ -50,17 +50,16 @@ def approx_quartiles(df: DataFrame, col: str | Column, names: Sequence[str] = ("
 
 
 def stepped_bins(counts: DataFrame, col: str, steps: int = 10, out: str = "bin") -> DataFrame:
-    """Bin ``1 + floor(steps * (x - lo) / (hi - lo))``, capped at ``steps``, over an
-    aggregated table with one row per distinct ``col``; a constant column is bin 1.
-
-    ``lo`` and ``hi`` come from a window over the distinct values, which are
-    already aggregated and therefore few.
-    """
-    whole = Window.partitionBy()
-    lo, hi = F.min(col).over(whole), F.max(col).over(whole)
-    raw = F.floor(F.lit(steps) * (F.col(col) - lo) / (hi - lo)) + 1
-    b = F.when(hi == lo, F.lit(1)).otherwise(F.least(raw, F.lit(steps)))
-    return counts.withColumn(out, b.cast("int"))
+    """Bin ``1 + floor(steps * (x - lo) / (hi - lo))``, capped at ``steps``; a
+    constant column is bin 1. ``lo`` and ``hi`` are two scalars aggregated first."""
+    bounds = counts.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    if bounds["lo"] is None:
+        return counts.withColumn(out, F.lit(None).cast("int"))
+    lo, hi = bounds["lo"], bounds["hi"]
+    if hi == lo:
+        return counts.withColumn(out, F.lit(1))
+    raw = F.floor(F.lit(steps) * (F.col(col) - F.lit(lo)) / F.lit(hi - lo)) + 1
+    return counts.withColumn(out, F.least(raw, F.lit(steps)).cast("int"))
 
 
 def median_difference(df: DataFrame, key: str, col: str | Column,
