@@ -274,22 +274,28 @@ def _fits(c: Column) -> dict[str, Column]:
 
 def profile_types(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per text column, the first narrower type every non-NULL value fits
-    (boolean, bigint, double, date, timestamp), else string; one pass."""
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(f"`{c}`").cast("string")
-        aggs.append(F.count(v).alias(f"n_{i}"))
-        for t, fit in _fits(v).items():
-            aggs.append(F.count_if(v.isNotNull() & ~F.coalesce(fit, F.lit(False))).alias(f"{t}_{i}"))
-    one = df.agg(*aggs)
-    items = []
-    for i, c in enumerate(cols):
-        choice = F.when(F.col(f"n_{i}") == 0, F.lit("string"))
-        for t in ("boolean", "bigint", "double", "date", "timestamp"):
-            choice = choice.when(F.col(f"{t}_{i}") == 0, F.lit(t))
-        items.append(F.struct(F.lit(c).alias("column_name"), choice.otherwise(F.lit("string")).alias("suggested_type"),
-                              F.col(f"n_{i}").alias("non_null")))
-    return one.select(F.inline(F.array(*items)))
+    (boolean, bigint, double, date, timestamp), else string.
+
+    The table is read once in long form, one row per non-NULL cell, and six
+    counters per column are combined on the map side; generated code stays
+    the same size however many columns there are.
+    """
+    long = _explode_columns(df, cols).filter(F.col("value").isNotNull())
+    v = F.col("value")
+    fits = _fits(v)
+    stats = long.groupBy("column_name", "position").agg(
+        F.count(F.lit(1)).alias("non_null"),
+        *[F.count_if(~F.coalesce(fit, F.lit(False))).alias(f"not_{t}") for t, fit in fits.items()])
+    choice = F.when(F.lit(False), F.lit(None))
+    for t in ("boolean", "bigint", "double", "date", "timestamp"):
+        choice = choice.when(F.col(f"not_{t}") == 0, F.lit(t))
+    names = df.sparkSession.createDataFrame([(c, i + 1) for i, c in enumerate(cols)],
+                                            "column_name string, position int")
+    full = F.broadcast(names).join(stats, ["column_name", "position"], "left")
+    return full.select("column_name",
+                       F.when(F.col("non_null").isNull(), F.lit("string"))
+                       .otherwise(choice.otherwise(F.lit("string"))).alias("suggested_type"),
+                       F.coalesce(F.col("non_null"), F.lit(0)).alias("non_null"))
 
 
 def approx_cardinalities(df: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -51,25 +51,25 @@ def family_of(name: str) -> str:
 
 
 def wide_profile_by_family(df: DataFrame, exclude: tuple[str, ...] = ("id",)) -> DataFrame:
-    """Missing cells and mean value per column family, from one pass over the table."""
+    """Missing cells and mean value per column family, from one pass over the
+    table in long form (one row per cell, tagged with its family)."""
     cols = [c for c in df.columns if c not in exclude]
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(cols):
-        v = F.col(f"`{c}`").cast("string")
-        x = indicator(c)
-        aggs += [F.count_if(v.isNull() | (v == MISSING_TOKEN)).alias(f"m_{i}"),
-                 F.sum(x).alias(f"s_{i}"), F.count(x).alias(f"k_{i}")]
-    one = df.agg(*aggs)
-    items = [F.struct(F.lit(family_of(c)).alias("family"), F.col(f"m_{i}").alias("m"),
-                      F.col(f"s_{i}").alias("s"), F.col(f"k_{i}").alias("k"), F.col("rows").alias("rows"))
-             for i, c in enumerate(cols)]
-    per_col = one.select(F.inline(F.array(*items)))
-    fam = per_col.groupBy("family").agg(
-        F.count(F.lit(1)).cast("int").alias("n_columns"), F.sum("rows").alias("cells"),
-        F.sum("m").alias("missing_cells"), F.sum("s").alias("s"), F.sum("k").alias("k"))
-    return fam.select("family", "n_columns", "cells", "missing_cells",
-                      F.try_divide(F.col("missing_cells"), F.col("cells")).cast("double").alias("missing_share"),
-                      F.try_divide(F.col("s"), F.col("k")).cast("double").alias("mean_value"))
+    items = [F.struct(F.lit(family_of(c)).alias("family"), F.col(f"`{c}`").cast("string").alias("v"))
+             for c in cols]
+    long = df.select(F.inline(F.array(*items)))
+    x = T.parse_double(F.when(F.col("v") != MISSING_TOKEN, F.col("v")))
+    per_family = long.groupBy("family").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if(F.col("v").isNull() | (F.col("v") == MISSING_TOKEN)).alias("missing_cells"),
+        F.avg(x).alias("mean_value"))
+    widths = df.sparkSession.createDataFrame(
+        [(f, sum(1 for c in cols if family_of(c) == f)) for f in sorted({family_of(c) for c in cols})],
+        "family string, n_columns int")
+    return F.broadcast(widths).join(per_family, "family", "left").select(
+        "family", "n_columns", F.coalesce(F.col("cells"), F.lit(0)).alias("cells"),
+        F.coalesce(F.col("missing_cells"), F.lit(0)).alias("missing_cells"),
+        F.try_divide(F.col("missing_cells"), F.col("cells")).cast("double").alias("missing_share"),
+        F.col("mean_value").cast("double").alias("mean_value"))
 
 
 def wide_profile_by_family_query(spark: SparkSession, tables_dir: str) -> DataFrame:
