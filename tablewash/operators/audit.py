@@ -96,36 +96,52 @@ class CleaningRun:
         self.entries.append(entry)
         return self
 
-    def update_group(self, steps: list[tuple[str, Callable[[DataFrame], DataFrame], Iterable[str], str]],
+    def update_group(self, steps: list[tuple[str, Callable[[DataFrame], DataFrame], Iterable[str] | None, str]],
                      reads_twice: bool = True) -> "CleaningRun":
-        """Apply several updates after one lineage cut and log each separately.
-
-        The steps must change disjoint columns and none may read a column that
-        another changes, so their order inside the group does not matter; this
-        lets independent lookups share one materialisation.
+        """Apply several steps after one lineage cut and log each separately.
+
+        ``steps`` are ``(operation, fn, cols, notes)``; ``cols=None`` marks a
+        deletion, allowed once and only first. Steps run in order on the output
+        of earlier ones, so a lookup sees the table as the previous step left
+        it. Each update records a per-row "changed" flag right after it runs,
+        and all flags are counted by one observation at the end of the group. A
+        deletion's count is the rows before the group minus the rows after;
+        since updates only follow it, they are counted over the same surviving
+        rows as they would be one by one. Dependent lookups can thus share one
+        materialisation.
         """
+        deletes = [i for i, st in enumerate(steps) if st[2] is None]
+        if len(deletes) > 1 or (deletes and deletes[0] != 0):
+            raise ValueError("a step group may start with one deletion and hold no other")
         if reads_twice:
             self.cut()
-        all_cols = [c for _, _, cols, _ in steps for c in cols]
-        df = self.df.withColumns({f"__old_{c}": F.col(c) for c in all_cols})
-        for _, fn, _, _ in steps:
-            df = fn(df)
-        metrics, entries = [], []
-        for i, (operation, _, cols, notes) in enumerate(steps):
+        prev = self._last_rows
+        df = self.df
+        metrics, entries, flags = [F.count(F.lit(1)).alias("rows")], [], []
+        for i, (operation, fn, cols, notes) in enumerate(steps):
+            if cols is None:
+                df = fn(df)
+                entries.append(_Entry(operation, notes, "delete", prev=prev))
+                continue
+            cols = list(cols)
+            df = fn(df.withColumns({f"__pre_{c}": F.col(c) for c in cols}))
             changed = None
             for c in cols:
-                new, old = F.col(c), F.col(f"__old_{c}")
-                if df.schema[c].dataType != df.schema[f"__old_{c}"].dataType:
+                new, old = F.col(c), F.col(f"__pre_{c}")
+                if df.schema[c].dataType != df.schema[f"__pre_{c}"].dataType:
                     new, old = new.cast("string"), old.cast("string")
                 e = ~new.eqNullSafe(old)
                 changed = e if changed is None else (changed | e)
-            metrics.append(F.count_if(changed).alias(f"changed_{i}"))
-            entries.append(_Entry(operation, notes, "update"))
+            df = df.withColumn(f"__chg_{i}", changed).drop(*[f"__pre_{c}" for c in cols])
+            flags.append(f"__chg_{i}")
+            metrics.append(F.count_if(F.col(f"__chg_{i}")).alias(f"changed_{i}"))
+            entries.append(_Entry(operation, notes, "update", metric=f"changed_{i}"))
         obs = Observation(self._name())
-        self.df = df.observe(obs, *metrics).drop(*[f"__old_{c}" for c in all_cols])
-        for i, e in enumerate(entries):
-            e.obs, e.metric = obs, f"changed_{i}"
+        self.df = df.observe(obs, *metrics).drop(*flags)
+        for e in entries:
+            e.obs = obs
             self.entries.append(e)
+        self._last_rows = _Entry("rows after group", "", "rows", obs)
         return self
 
     def delete(self, operation: str, fn: Callable[[DataFrame], DataFrame], notes: str = "",
