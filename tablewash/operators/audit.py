@@ -200,6 +200,17 @@ def append_log(log: DataFrame, path: str) -> None:
     log.write.mode("append").parquet(path)
 
 
+def next_log_id(spark: SparkSession, path: str) -> int:
+    """The id the next entry of the audit table at ``path`` should take."""
+    try:
+        top = spark.read.parquet(path).agg(F.max("id").alias("m")).first()["m"]
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return 1
+        raise
+    return 1 if top is None else int(top) + 1
+
+
 def changed_rows(cols: Iterable[str], old_prefix: str = "__old_") -> Column:
     """True where any of ``cols`` differs from its saved old value, NULL-safe."""
     expr = None

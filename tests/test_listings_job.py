@@ -70,3 +70,14 @@ def test_export_typed_listings(spark, sf001, tmp_path):
     assert back.exceptAll(extract).count() == 0 and extract.exceptAll(back).count() == 0
     log = spark.read.parquet(str(tmp_path / "log")).collect()
     assert log[0].affected_rows == extract.count()
+
+
+def test_reports_continue_the_audit_ids(spark, job, tmp_path):
+    from pyspark.sql import functions as F
+    ready = spark.read.parquet(job["extract"]).withColumn(
+        "instant_bookable", F.when(F.col("instant_bookable"), "TRUE").when(~F.col("instant_bookable"), "FALSE"))
+    log_path = str(tmp_path / "log")
+    J.store_reports(ready, str(tmp_path / "r1"), log_path)
+    J.store_reports(ready, str(tmp_path / "r2"), log_path)
+    ids = sorted(r.id for r in spark.read.parquet(log_path).collect())
+    assert ids == list(range(1, 17))
