@@ -105,9 +105,25 @@ def sanitize_text(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.withColumns({c: T.sanitize_for_csv(c) for c in cols})
 
 
-def cast_schema(df: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
-    """Narrow columns to their final types; with ``strict=False`` junk becomes NULL."""
+def cast_schema(df: DataFrame, types: Mapping[str, str], strict: bool = False,
+                lengths: Mapping[str, int] | None = None) -> DataFrame:
+    """Narrow columns to their final types; with ``strict=False`` junk becomes NULL.
+
+    ``lengths`` declares maximum text lengths (a cast to ``varchar(n)`` does not
+    enforce them): longer values raise with ``strict``, else become NULL.
+    """
     conv = {c: (F.col(c).cast(t) if strict else F.col(c).try_cast(t)) for c, t in types.items()}
+    out = df.withColumns(conv)
+    return enforce_lengths(out, lengths, strict) if lengths else out
+
+
+def enforce_lengths(df: DataFrame, lengths: Mapping[str, int], strict: bool = False) -> DataFrame:
+    """Text longer than its declared maximum raises (``strict``) or becomes NULL."""
+    conv = {}
+    for c, n in lengths.items():
+        too_long = F.length(F.col(c)) > F.lit(n)
+        bad = F.raise_error(F.concat(F.lit(f"value longer than {n} characters in {c}: "), F.col(c)))
+        conv[c] = F.when(too_long, bad if strict else F.lit(None)).otherwise(F.col(c))
     return df.withColumns(conv)
 
 

@@ -142,3 +142,12 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, sf001):
         plan = q(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_declared_lengths_are_enforced(spark):
+    import pytest
+    df = spark.createDataFrame([(1, "US", "12"), (2, "USA", "x")], "id long, code string, n string")
+    out = clean.cast_schema(df, {"n": "int"}, lengths={"code": 2})
+    assert rows(out, "code", "n") == [("US", 12), (None, None)]
+    with pytest.raises(Exception):
+        clean.enforce_lengths(df, {"code": 2}, strict=True).collect()
