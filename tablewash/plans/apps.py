@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewash.operators import profile
+from tablewash.functions import text as T
+from tablewash.functions.times import parse_iso_ntz
+from tablewash.operators import dedup, profile
 from tablewash.sources.tables import read_table
 
 # Categorical columns whose most frequent values are reported.
@@ -17,6 +20,66 @@ def apps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "apps")
 
 
+# App size text: a number and a unit letter (k, M or G), e.g. 19.5M or 512k.
+SIZE_PATTERN = r"^([0-9]+(?:\.[0-9]+)?)([kKmMgG])\z"
+# Release and update dates as written by the store, e.g. Feb 26, 2020.
+STORE_DATE_PATTERN = r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}\z"
+# Currency code the store uses for an unknown currency.
+UNKNOWN_CURRENCY = "XXX"
+FLAG_COLUMNS = ("Free", "Ad_Supported", "In_App_Purchases", "Editors_Choice")
+
+
+def size_mb(c: str | Column) -> Column:
+    """Size text in megabytes: k is 1/1024 MB, G is 1024 MB; other text is NULL."""
+    s = F.col(c) if isinstance(c, str) else c
+    num = F.regexp_extract(s, SIZE_PATTERN, 1).try_cast("double")
+    unit = F.upper(F.regexp_extract(s, SIZE_PATTERN, 2))
+    scale = F.when(unit == "K", 1.0 / 1024).when(unit == "M", 1.0).when(unit == "G", 1024.0)
+    return F.when(s.rlike(SIZE_PATTERN), num * scale)
+
+
+def store_date(c: str) -> Column:
+    return F.when(F.col(c).rlike(STORE_DATE_PATTERN), F.try_to_date(F.col(c), "MMM d, yyyy"))
+
+
+def installs(c: str) -> Column:
+    """Install-band text such as ``10,000+`` to its lower bound."""
+    return T.parse_long(F.regexp_replace(F.col(c), r"[,+]", ""))
+
+
+def typed_apps(df: DataFrame) -> DataFrame:
+    """The app snapshot with numbers, flags, sizes, dates and times typed."""
+    flags = {c: F.when(F.lower(c) == "true", True).when(F.lower(c) == "false", False) for c in FLAG_COLUMNS}
+    conv = {
+        "Rating": T.parse_double("Rating"), "Rating_Count": T.parse_long("Rating_Count"),
+        "Installs": installs("Installs"), "Minimum_Installs": T.parse_long("Minimum_Installs"),
+        "Maximum_Installs": T.parse_long("Maximum_Installs"), "Price": T.parse_double("Price"),
+        "Currency": F.when(F.col("Currency") != UNKNOWN_CURRENCY, F.col("Currency")),
+        "Size": size_mb("Size"), "Released": store_date("Released"), "Last_Updated": store_date("Last_Updated"),
+        "Scraped_Time": parse_iso_ntz("Scraped_Time"), **flags,
+    }
+    return df.withColumns(conv).withColumnRenamed("Size", "Size_MB")
+
+
+def typed_apps_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return typed_apps(apps(spark, tables_dir))
+
+
+def latest_app_snapshot(df: DataFrame) -> DataFrame:
+    """One row per App_Id: the latest scrape (highest id on equal times); rows
+    without an App_Id are kept. Winners come from a partial aggregate and an id
+    semi-join, so a much re-scraped app never lands in one task."""
+    t = parse_iso_ntz("Scraped_Time")
+    order = F.struct(t.isNotNull().alias("has"), t.alias("t"), F.col("id").alias("id"))
+    keyed = df.filter(F.col("App_Id").isNotNull())
+    winners = keyed.groupBy("App_Id").agg(F.max_by("id", order).alias("id")).select("id")
+    return df.filter(F.col("App_Id").isNull()).unionByName(df.join(winners, "id", "left_semi"))
+
+
+def latest_app_snapshot_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return typed_apps(latest_app_snapshot(apps(spark, tables_dir)))
+
+
 def profile_info_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count, stored type and non-NULL count of every app column."""
     return profile.profile_info(apps(spark, tables_dir))
@@ -52,3 +115,48 @@ PROFILE_EXTREMES_SQL = "select column_name, side, rank, value, value_count from
     f"select try_cast(trim(\"{c}\") as double) as value, count(*) as value_count from apps "
     f"where regexp_matches(trim(\"{c}\"), {_DEC}) group by 1)"
     for c in EXTREME_COLUMNS for side, order in (("min", "asc"), ("max", "desc"))) + "\n) where rank <= 5"
+
+TYPED_APPS_SQL = f"""
+select id, App_Name, App_Id, Category,
+  case when regexp_matches(trim(Rating), {_DEC}) then try_cast(trim(Rating) as double) end as Rating,
+  case when regexp_matches(trim(Rating_Count), '^[+-]?[0-9]+$') then try_cast(trim(Rating_Count) as bigint) end
+    as Rating_Count,
+  case when regexp_matches(trim(regexp_replace(Installs, '[,+]', '', 'g')), '^[+-]?[0-9]+$')
+       then try_cast(trim(regexp_replace(Installs, '[,+]', '', 'g')) as bigint) end as Installs,
+  case when regexp_matches(trim(Minimum_Installs), '^[+-]?[0-9]+$') then try_cast(trim(Minimum_Installs) as bigint) end
+    as Minimum_Installs,
+  case when regexp_matches(trim(Maximum_Installs), '^[+-]?[0-9]+$') then try_cast(trim(Maximum_Installs) as bigint) end
+    as Maximum_Installs,
+  case when lower(Free) = 'true' then true when lower(Free) = 'false' then false end as Free,
+  case when regexp_matches(trim(Price), {_DEC}) then try_cast(trim(Price) as double) end as Price,
+  case when Currency <> 'XXX' then Currency end as Currency,
+  case when regexp_matches(Size, '^[0-9]+(\\.[0-9]+)?[kKmMgG]$') then
+    try_cast(regexp_extract(Size, '^([0-9]+(\\.[0-9]+)?)', 1) as double) *
+    case upper(right(Size, 1)) when 'K' then 1.0 / 1024 when 'M' then 1.0 else 1024.0 end end as Size_MB,
+  Minimum_Android, Developer_Id, Developer_Website, Developer_Email,
+  case when regexp_matches(Released, '^[A-Za-z]{{3}} [0-9]{{1,2}}, [0-9]{{4}}$')
+       then try_strptime(Released, '%b %d, %Y')::date end as Released,
+  case when regexp_matches(Last_Updated, '^[A-Za-z]{{3}} [0-9]{{1,2}}, [0-9]{{4}}$')
+       then try_strptime(Last_Updated, '%b %d, %Y')::date end as Last_Updated,
+  Content_Rating, Privacy_Policy,
+  case when lower(Ad_Supported) = 'true' then true when lower(Ad_Supported) = 'false' then false end
+    as Ad_Supported,
+  case when lower(In_App_Purchases) = 'true' then true when lower(In_App_Purchases) = 'false' then false end
+    as In_App_Purchases,
+  case when lower(Editors_Choice) = 'true' then true when lower(Editors_Choice) = 'false' then false end
+    as Editors_Choice,
+  case when regexp_matches(Scraped_Time, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+       then try_strptime(Scraped_Time, '%Y-%m-%d %H:%M:%S') end as Scraped_Time
+from apps
+"""
+
+LATEST_APP_SNAPSHOT_IDS_SQL = """
+select id from apps where App_Id is null
+union all
+select id from (
+  select id, row_number() over (partition by App_Id order by
+    try_strptime(Scraped_Time, '%Y-%m-%d %H:%M:%S') desc nulls last, id desc) as r
+  from apps where App_Id is not null) where r = 1
+"""
+
+LATEST_APP_SNAPSHOT_SQL = (f"select * from ({TYPED_APPS_SQL}) typed where id in ({LATEST_APP_SNAPSHOT_IDS_SQL})")

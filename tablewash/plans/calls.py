@@ -55,6 +55,19 @@ def calls_by_place_hour_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return count_by_place_hour(calls(spark, tables_dir))
 
 
+def dedup_repeated_calls(df: DataFrame) -> DataFrame:
+    """Calls that repeat another in every column but ``id`` count once: the
+    lowest id of each repeat group stays. The survivors come from a partial
+    aggregate and an id semi-join, so a large group of copies stays cheap."""
+    others = [c for c in df.columns if c != "id"]
+    first = df.groupBy(*others).agg(F.min("id").alias("id")).select("id")
+    return df.join(first, "id", "left_semi")
+
+
+def dedup_repeated_calls_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dedup_repeated_calls(calls(spark, tables_dir))
+
+
 def profile_distinct_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct counts of every call column, flagging unique and constant columns."""
     return profile.profile_distinct(calls(spark, tables_dir))
@@ -140,3 +153,8 @@ DROP_CONSTANT_INDEX_COLUMNS_SQL = (
         "select '{name}' as column_name, {pos} as position, count(*) as n, count({c}) as nn, "
         "count(distinct {c}) as d, count(*) filter (where {c} is not null and not "
         "regexp_matches({c}::varchar, '^[+-]?[0-9]+$')) as bad from emergency_calls") + "))")
+
+DEDUP_REPEATED_CALLS_SQL = """
+select * from emergency_calls where id in (
+  select min(id) from emergency_calls group by lat, lng, "desc", zip, title, "timeStamp", twp, addr, e)
+"""

@@ -45,3 +45,12 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, query, sql):
     tables = request.getfixturevalue(which)
     assert_same(query(spark, tables), duck(tables), sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_added_queries(spark, request, which):
+    tables = request.getfixturevalue(which)
+    con = duck(tables)
+    assert_same(apps.typed_apps_query(spark, tables), con, apps.TYPED_APPS_SQL)
+    assert_same(apps.latest_app_snapshot_query(spark, tables).select("id"), con, apps.LATEST_APP_SNAPSHOT_IDS_SQL)
+    assert_same(calls.dedup_repeated_calls_query(spark, tables), con, calls.DEDUP_REPEATED_CALLS_SQL)
