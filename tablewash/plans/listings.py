@@ -2,7 +2,7 @@
 
 Each ``*_query(spark, tables_dir)`` function reads the staged ``listings_raw``
 table (and ``country_codes`` where needed) and returns one cleaning step's
-result, keyed by the load-order ``id``. The full ordered pipeline that chains
+result, keyed by the load-order ``id``. The full ordered job that chains
 these steps lives in :mod:`tablewash.plans.listings_job`.
 
 The ``*_SQL`` constants state the same results in DuckDB SQL over tables
