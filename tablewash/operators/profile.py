@@ -184,8 +184,9 @@ def profile_histogram(df: DataFrame, col: Column, bins: int = 10) -> DataFrame:
 
 
 def _pearson(x: Column, y: Column) -> Column:
-    """Pearson correlation; NULL for fewer than two rows or a constant side."""
-    ok = (F.count(F.lit(1)) >= 2) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    """Pearson correlation over rows where both are present; NULL for fewer than
+    two such rows or a constant side."""
+    ok = (F.count(x) >= 2) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
     return F.when(ok, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
@@ -218,9 +219,33 @@ def _average_ranks(long: DataFrame, side: str) -> DataFrame:
     return ranked.select("a", "b", side, f"r{side}")
 
 
+def pearson_by_sums(df: DataFrame, cols: Sequence[str], value=None) -> DataFrame:
+    """Pearson correlation of every unordered pair over rows where both are
+    present, from one pass of per-pair sums: the rows are never multiplied by
+    the number of pairs, so this scales to very long tables."""
+    value = value or (lambda c: T.parse_double(F.col(f"`{c}`").cast("string")))
+    vals = df.select(*[value(c).alias(f"v{i}") for i, c in enumerate(cols)])
+    aggs, pairs = [], []
+    for i in range(len(cols)):
+        for j in range(i + 1, len(cols)):
+            both = F.col(f"v{i}").isNotNull() & F.col(f"v{j}").isNotNull()
+            x, y = F.when(both, F.col(f"v{i}")), F.when(both, F.col(f"v{j}"))
+            aggs.append(F.struct(F.count(x).alias("n"), _pearson(x, y).alias("r")).alias(f"p{i}_{j}"))
+            pairs.append((i, j))
+    one = vals.agg(*aggs)
+    items = [F.struct(F.lit(cols[i]).alias("column_a"), F.lit(cols[j]).alias("column_b"),
+                      F.col(f"p{i}_{j}.n").alias("n"), F.col(f"p{i}_{j}.r").alias("pearson"))
+             for i, j in pairs]
+    return one.select(F.inline(F.array(*items)))
+
+
 def profile_correlations(df: DataFrame, cols: Sequence[str], value=None) -> DataFrame:
     """Pearson and Spearman correlation for every unordered pair of ``cols`` over
-    rows where both are present; Spearman uses average ranks within those rows."""
+    rows where both are present; Spearman uses average ranks within those rows.
+
+    Ranks depend on which rows each pair keeps, so this works on one row per
+    input row and pair; for Pearson alone, :func:`pearson_by_sums` avoids that.
+    """
     value = value or (lambda c: T.parse_double(F.col(f"`{c}`").cast("string")))
     long = _pairs_long(df, cols, value)
     ranked = (long.join(_average_ranks(long, "x"), ["a", "b", "x"])

@@ -48,12 +48,17 @@ def stage_by_kind(recs: DataFrame, lines_df: DataFrame, out_dir: str) -> dict[st
     keyed = recs.join(file_no, "file_path").withColumn(
         "__order", F.col("file_no").cast("bigint") * F.lit(1 << 32) + F.col("row_id"))
     numbered = position_in_group(keyed, ["kind"], "__order", "id")
+    # Number once, stored by kind; each kind's table then reads only its partition.
+    by_kind = os.path.join(out_dir, "numbered")
+    numbered.select("kind", "id", "file_path", "row_id", "fields").write.mode("errorifexists") \
+        .partitionBy("kind").parquet(by_kind)
+    stored = recs.sparkSession.read.parquet(by_kind)
     paths = {}
     for row in kinds:
         kind, header = row["kind"], list(row["header"])
         cols = [F.col("fields")[i].alias(name if name else f"column_{i + 1}") for i, name in enumerate(header)]
         path = os.path.join(out_dir, "staged", kind.replace(".", "_"))
-        (numbered.filter(F.col("kind") == kind)
+        (stored.filter(F.col("kind") == kind)
          .select("id", "file_path", "row_id", *cols)
          .write.mode("errorifexists").parquet(path))
         paths[kind] = path

@@ -146,3 +146,16 @@ def test_schema_catalog_and_column_list(spark, sf001):
     df = table(sf001, "salaries")
     assert lists["salaries"] == ",".join(c for c in df.columns if c != "id")
     assert len(lists) == 7
+
+
+def test_pearson_by_sums_matches_pairwise(spark, sf001):
+    from tablewash.operators import profile
+    df = spark.read.parquet(os.path.join(sf001, "freedom_scores.parquet"))
+    cols = ["hf_score", "pf_score", "ef_score", "pf_rol", "ef_money"]
+    a = {(r.column_a, r.column_b): (r.n, r.pearson) for r in
+         profile.pearson_by_sums(df, cols, freedom.indicator).collect()}
+    b = {(r.column_a, r.column_b): (r.n, r.pearson) for r in
+         profile.profile_correlations(df, cols, freedom.indicator).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k][0] == b[k][0] and _close(a[k][1], b[k][1], 1e-9)
