@@ -183,6 +183,39 @@ def profile_histogram(df: DataFrame, col: Column, bins: int = 10) -> DataFrame:
         "bin", "lower", "upper", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
 
 
+def profile_histograms(df: DataFrame, cols: Sequence[str], bins: int = 10, value=None) -> DataFrame:
+    """Equal-width histograms of several numeric columns in long form:
+    ``column_name, bin, lower, upper, rows``, every bin present.
+
+    Bounds come from one aggregate (two scalars per column); the values are
+    then binned in one long-form pass with the bounds of their column.
+    """
+    value = value or (lambda c: T.parse_double(F.col(f"`{c}`").cast("string")))
+    spark = df.sparkSession
+    bounds = df.agg(*[F.struct(F.min(value(c)).alias("lo"), F.max(value(c)).alias("hi")).alias(f"b{i}")
+                      for i, c in enumerate(cols)]).first()
+    edges, lo_hi = [], {}
+    for i, c in enumerate(cols):
+        lo, hi = bounds[f"b{i}"]["lo"], bounds[f"b{i}"]["hi"]
+        if lo is None:
+            continue
+        width = (hi - lo) / bins
+        lo_hi[c] = (lo, hi, width)
+        edges += [(c, b, lo + (b - 1) * width, lo + b * width) for b in range(1, bins + 1)]
+    schema = "column_name string, bin int, lower double, upper double"
+    if not edges:
+        return spark.createDataFrame([], schema + ", rows bigint")
+    items = []
+    for c, (lo, hi, width) in lo_hi.items():
+        x = value(c)
+        b = F.lit(1) if hi == lo else F.least(F.floor((x - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins))
+        items.append(F.struct(F.lit(c).alias("column_name"), F.when(x.isNotNull(), b.cast("int")).alias("bin")))
+    long = df.select(F.inline(F.array(*items))).filter(F.col("bin").isNotNull())
+    counts = long.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("rows"))
+    return F.broadcast(spark.createDataFrame(edges, schema)).join(counts, ["column_name", "bin"], "left").select(
+        "column_name", "bin", "lower", "upper", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
+
+
 def _pearson(x: Column, y: Column) -> Column:
     """Pearson correlation over rows where both are present; NULL for fewer than
     two such rows or a constant side."""

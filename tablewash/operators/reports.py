@@ -29,15 +29,17 @@ def summarize(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]
 
 
 def quartiles(df: DataFrame, col: str | Column, names: Sequence[str] = ("p25", "median", "p75"),
-              probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
-    """Exact percentiles by linear interpolation between order statistics.
+              probs: Sequence[float] = (0.25, 0.5, 0.75), keys: Sequence[str] = ()) -> DataFrame:
+    """Exact percentiles by linear interpolation between order statistics,
+    overall or per group of ``keys``.
 
     Spark's percentile keeps a count per distinct value, so memory grows with
     distinct values, not rows; see :func:`approx_quartiles` for huge domains.
     """
     c = F.col(col) if isinstance(col, str) else col
     p = F.percentile(c, list(probs)).alias("__p")
-    return df.agg(p).select(*[F.col("__p")[i].alias(n) for i, n in enumerate(names)])
+    agg = df.groupBy(*keys).agg(p) if keys else df.agg(p)
+    return agg.select(*keys, *[F.col("__p")[i].alias(n) for i, n in enumerate(names)])
 
 
 def approx_quartiles(df: DataFrame, col: str | Column, names: Sequence[str] = ("p25", "p50", "p75"),

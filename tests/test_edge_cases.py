@@ -151,3 +151,14 @@ def test_declared_lengths_are_enforced(spark):
     assert rows(out, "code", "n") == [("US", 12), (None, None)]
     with pytest.raises(Exception):
         clean.enforce_lengths(df, {"code": 2}, strict=True).collect()
+
+
+def test_grouped_quartiles_and_multi_column_histograms(spark):
+    df = spark.createDataFrame([(1, "a", "1", "5"), (2, "a", "2", "5"), (3, "a", "3", "5"), (4, "a", "10", "5"),
+                                (5, "b", "7", None)], "id long, g string, x string, k string")
+    q = {r.g: (r.p25, r.median, r.p75) for r in
+         reports.quartiles(df, F.col("x").cast("double"), keys=["g"]).collect()}
+    assert q == {"a": (1.75, 2.5, 4.75), "b": (7.0, 7.0, 7.0)}
+    h = {(r.column_name, r.bin): r.rows for r in profile.profile_histograms(df, ["x", "k"], bins=3).collect()}
+    assert h[("x", 1)] == 3 and h[("x", 2)] == 0 and h[("x", 3)] == 2
+    assert h[("k", 1)] == 4 and h[("k", 2)] == 0 and h[("k", 3)] == 0
