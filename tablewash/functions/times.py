@@ -18,5 +18,15 @@ def parse_iso_ntz(c: str | Column) -> Column:
 
 
 def hour_ntz(ts: Column) -> Column:
-    """Truncate a timestamp without zone to its hour."""
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    """Truncate a timestamp without zone to its hour, from its own fields, so a
+    wall-clock time that a session zone skips (a daylight-saving gap) keeps its hour."""
+    return F.try_make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def parse_iso_utc(c: str | Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text read as a UTC instant, whatever the session
+    time zone; NULL if not a real time. Useful as event time for watermarks."""
+    s = F.col(c) if isinstance(c, str) else c
+    part = [F.regexp_extract(s, ISO_SECONDS, i).cast("int") for i in range(1, 7)]
+    made = F.try_make_timestamp(part[0], part[1], part[2], part[3], part[4], part[5], F.lit("UTC"))
+    return F.when(s.rlike(ISO_SECONDS), made)

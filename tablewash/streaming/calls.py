@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewash.functions.times import parse_iso_ntz
+from tablewash.functions.times import hour_ntz, parse_iso_ntz, parse_iso_utc
 from tablewash.plans.calls import call_category
 from tablewash.streaming.sinks import write_batch
 
@@ -24,14 +24,16 @@ DEFAULT_LATENESS = "3 days"
 
 def hourly_counts(calls: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Streaming aggregate of calls per (township, category, hour)."""
-    ntz = parse_iso_ntz("timeStamp")
     events = (calls.select("twp", call_category("title").alias("category"),
-                           ntz.cast("timestamp").alias("event_time"))
+                           parse_iso_utc("timeStamp").alias("event_time"),
+                           hour_ntz(parse_iso_ntz("timeStamp")).alias("hour"))
               .filter(F.col("event_time").isNotNull())
               .withWatermark("event_time", lateness))
-    return (events.groupBy("twp", "category", F.window("event_time", "1 hour").alias("w"))
+    # The window drives state eviction; the zone-free hour, one per window
+    # because event times are read as UTC, is the reported key.
+    return (events.groupBy("twp", "category", F.window("event_time", "1 hour").alias("w"), "hour")
             .agg(F.count(F.lit(1)).alias("calls"))
-            .select("twp", "category", F.col("w.start").cast("timestamp_ntz").alias("hour"), "calls"))
+            .select("twp", "category", "hour", "calls"))
 
 
 def start_counting(spark: SparkSession, source_dir: str, schema, out_dir: str, checkpoint_dir: str,

@@ -80,3 +80,19 @@ def test_csv_staging_stream_resumes_without_repeats(spark, tmp_path):
                    ("in/c/customers.csv", 2, ("2", None))]
     heart = sorted(tuple(r) for r in csv_stage.staged_kind(spark, out, "heart.csv").select("Age", "Sex").collect())
     assert heart == [('4"1', "F"), ("40", "M"), ("50", "F")]
+
+
+def test_call_counts_do_not_depend_on_session_time_zone(spark, tmp_path):
+    landing = tmp_path / "landing"
+    # Made-up calls around a daylight-saving change in New York.
+    rows = [_call(1, "2021-11-07 01:30:00"), _call(2, "2021-11-07 01:45:00"), _call(3, "2021-03-14 02:30:00")]
+    _land(spark, rows, CALL_SCHEMA, str(landing), "b0")
+    schema = spark.createDataFrame([], CALL_SCHEMA).schema
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+        call_stream.start_counting(spark, str(landing / "b0"), schema, out, ckpt).awaitTermination()
+        got = sorted((str(r.hour), r.calls) for r in call_stream.current_counts(spark, out).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [("2021-03-14 02:00:00", 1), ("2021-11-07 01:00:00", 2)]
