@@ -162,3 +162,15 @@ def test_grouped_quartiles_and_multi_column_histograms(spark):
     h = {(r.column_name, r.bin): r.rows for r in profile.profile_histograms(df, ["x", "k"], bins=3).collect()}
     assert h[("x", 1)] == 3 and h[("x", 2)] == 0 and h[("x", 3)] == 2
     assert h[("k", 1)] == 4 and h[("k", 2)] == 0 and h[("k", 3)] == 0
+
+
+def test_row_level_windows_are_split_into_blocks(spark, sf001):
+    import re
+
+    from tablewash.plans import csvfiles, freedom, listings
+    for q in (listings.composite_duplicate_rows_query, listings.fingerprint_duplicates_query,
+              csvfiles.header_catalog_query, freedom.profile_correlations_query):
+        plan = q(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        # Row-level windows partition by a block; windows over per-block totals order by it.
+        for part, order in re.findall(r"Window \[.*?\], \[(.*?)\], \[(.*?)\]", plan):
+            assert any(b in part or b in order for b in ("__blk", "__bkt")), (part, order)
