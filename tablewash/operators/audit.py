@@ -45,13 +45,23 @@ class _Entry:
 
 @dataclass
 class CleaningRun:
-    """Applies cleaning steps to a DataFrame and logs their effect."""
+    """Applies cleaning steps to a DataFrame and logs their effect.
+
+    Each update adds a per-row "changed" flag right after it runs. Flags are
+    counted together by one observation placed just before the next deletion,
+    lineage cut or the end of the run (:meth:`finish`), so a run of row-local
+    steps fuses into one generated-code stage instead of being split by a
+    metrics node per step. Deleted rows never reach a later count, and updates
+    before a deletion are counted before it, so every count is what the step
+    would report if run on its own.
+    """
 
     df: DataFrame
     run_date: _dt.date = field(default_factory=_dt.date.today)
     entries: list[_Entry] = field(default_factory=list)
     _last_rows: _Entry | None = None
     _seq: int = 0
+    _pending: list[tuple[_Entry, str | None]] = field(default_factory=list)
 
     def __post_init__(self):
         self._observe_rows("load", "rows staged", log=False)
@@ -69,31 +79,55 @@ class CleaningRun:
         self._last_rows = entry
         return entry
 
+    def _flush(self) -> None:
+        """Count all pending change flags (and the row count) in one observation."""
+        if not self._pending:
+            return
+        obs = Observation(self._name())
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        flags = []
+        for i, (entry, flag) in enumerate(self._pending):
+            entry.obs = obs
+            if flag is not None:
+                entry.metric = f"changed_{i}"
+                metrics.append(F.count_if(F.col(flag)).alias(entry.metric))
+                flags.append(flag)
+        self.df = self.df.observe(obs, *metrics).drop(*flags)
+        self._last_rows = _Entry("rows", "", "rows", obs)
+        self._pending = []
+
+    def finish(self) -> DataFrame:
+        """Place the last observation; materialise the returned table before :meth:`log`."""
+        self._flush()
+        return self.df
+
     def cut(self) -> None:
-        """Materialise the current table in the shared checkpoint folder."""
+        """Materialise the current table in the shared folder and restart its plan."""
+        self._flush()
         self.df = cut_lineage(self.df)
 
-    def update(self, operation: str, fn: Callable[[DataFrame], DataFrame], cols: Iterable[str],
-               notes: str = "", reads_twice: bool = False) -> "CleaningRun":
-        """Apply ``fn`` and log the rows where any of ``cols`` changed (NULL-safe)."""
-        cols = list(cols)
-        if reads_twice:
-            self.cut()
-        before = self.df.withColumns({f"__old_{c}": F.col(c) for c in cols})
-        after = fn(before)
+    def _apply_flagged(self, df: DataFrame, fn: Callable[[DataFrame], DataFrame], cols: list[str],
+                       flag: str) -> DataFrame:
+        out = fn(df.withColumns({f"__pre_{c}": F.col(c) for c in cols}))
         changed = None
         for c in cols:
-            new, old = F.col(c), F.col(f"__old_{c}")
-            if after.schema[c].dataType != after.schema[f"__old_{c}"].dataType:
+            new, old = F.col(c), F.col(f"__pre_{c}")
+            if out.schema[c].dataType != out.schema[f"__pre_{c}"].dataType:
                 new, old = new.cast("string"), old.cast("string")
             e = ~new.eqNullSafe(old)
             changed = e if changed is None else (changed | e)
-        obs = Observation(self._name())
-        after = after.observe(obs, F.count_if(changed).alias("changed"),
-                              F.count(F.lit(1)).alias("rows"))
-        self.df = after.drop(*[f"__old_{c}" for c in cols])
-        entry = _Entry(operation, notes, "update", obs)
+        return out.withColumn(flag, changed).drop(*[f"__pre_{c}" for c in cols])
+
+    def update(self, operation: str, fn: Callable[[DataFrame], DataFrame], cols: Iterable[str],
+               notes: str = "", reads_twice: bool = False) -> "CleaningRun":
+        """Apply ``fn`` and log the rows where any of ``cols`` changed (NULL-safe)."""
+        if reads_twice:
+            self.cut()
+        flag = f"__chg_{self._name()}"
+        self.df = self._apply_flagged(self.df, fn, list(cols), flag)
+        entry = _Entry(operation, notes, "update")
         self.entries.append(entry)
+        self._pending.append((entry, flag))
         return self
 
     def update_group(self, steps: list[tuple[str, Callable[[DataFrame], DataFrame], Iterable[str] | None, str]],
@@ -103,45 +137,26 @@ class CleaningRun:
         ``steps`` are ``(operation, fn, cols, notes)``; ``cols=None`` marks a
         deletion, allowed once and only first. Steps run in order on the output
         of earlier ones, so a lookup sees the table as the previous step left
-        it. Each update records a per-row "changed" flag right after it runs,
-        and all flags are counted by one observation at the end of the group. A
-        deletion's count is the rows before the group minus the rows after;
-        since updates only follow it, they are counted over the same surviving
-        rows as they would be one by one. Dependent lookups can thus share one
-        materialisation.
+        it, and dependent lookups share one materialisation. A deletion's count
+        is the rows before the group minus the rows after; updates follow it,
+        so they are counted over the same surviving rows as one by one.
         """
         deletes = [i for i, st in enumerate(steps) if st[2] is None]
         if len(deletes) > 1 or (deletes and deletes[0] != 0):
             raise ValueError("a step group may start with one deletion and hold no other")
         if reads_twice:
             self.cut()
+        self._flush()
         prev = self._last_rows
-        df = self.df
-        metrics, entries, flags = [F.count(F.lit(1)).alias("rows")], [], []
-        for i, (operation, fn, cols, notes) in enumerate(steps):
+        for operation, fn, cols, notes in steps:
             if cols is None:
-                df = fn(df)
-                entries.append(_Entry(operation, notes, "delete", prev=prev))
-                continue
-            cols = list(cols)
-            df = fn(df.withColumns({f"__pre_{c}": F.col(c) for c in cols}))
-            changed = None
-            for c in cols:
-                new, old = F.col(c), F.col(f"__pre_{c}")
-                if df.schema[c].dataType != df.schema[f"__pre_{c}"].dataType:
-                    new, old = new.cast("string"), old.cast("string")
-                e = ~new.eqNullSafe(old)
-                changed = e if changed is None else (changed | e)
-            df = df.withColumn(f"__chg_{i}", changed).drop(*[f"__pre_{c}" for c in cols])
-            flags.append(f"__chg_{i}")
-            metrics.append(F.count_if(F.col(f"__chg_{i}")).alias(f"changed_{i}"))
-            entries.append(_Entry(operation, notes, "update", metric=f"changed_{i}"))
-        obs = Observation(self._name())
-        self.df = df.observe(obs, *metrics).drop(*flags)
-        for e in entries:
-            e.obs = obs
-            self.entries.append(e)
-        self._last_rows = _Entry("rows after group", "", "rows", obs)
+                self.df = fn(self.df)
+                entry = _Entry(operation, notes, "delete", prev=prev)
+                self.entries.append(entry)
+                self._pending.append((entry, None))
+            else:
+                self.update(operation, fn, cols, notes)
+        self._flush()
         return self
 
     def delete(self, operation: str, fn: Callable[[DataFrame], DataFrame], notes: str = "",
@@ -149,23 +164,26 @@ class CleaningRun:
         """Apply a row-removing ``fn`` and log how many rows it removed."""
         if reads_twice:
             self.cut()
+        self._flush()
         prev = self._last_rows
         self.df = fn(self.df)
-        obs = Observation(self._name())
-        self.df = self.df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        entry = _Entry(operation, notes, "delete", obs, prev=prev)
+        entry = _Entry(operation, notes, "delete", prev=prev)
         self.entries.append(entry)
-        self._last_rows = entry
+        self._pending.append((entry, None))
+        self._flush()
         return self
 
     def note(self, operation: str, fn: Callable[[DataFrame], DataFrame], notes: str = "",
              affected: str = "rows") -> "CleaningRun":
         """Apply a schema change (rename, cast, drop) and log ``affected``: the
-        table size for ``"rows"``, or 0 for ``"none"``."""
+        table size for ``"rows"``, or 0 for ``"none"``. Pending counts are
+        placed first, since a schema change may drop their flag columns."""
+        self._flush()
         self.df = fn(self.df)
         if affected == "rows":
-            entry = self._observe_rows(operation, notes)
-            entry.kind = "rows"
+            entry = _Entry(operation, notes, "rows")
+            self.entries.append(entry)
+            self._pending.append((entry, None))
         else:
             self.entries.append(_Entry(operation, notes, "fixed", value=0))
         return self
@@ -182,14 +200,12 @@ class CleaningRun:
             return int(metrics[e.metric])
         if e.kind == "rows":
             return int(metrics["rows"])
-        before = self._count_rows(e.prev)
-        return before - int(metrics["rows"])
-
-    def _count_rows(self, e: _Entry) -> int:
-        return int(e.obs.get["rows"])
+        return int(e.prev.obs.get["rows"]) - int(metrics["rows"])
 
     def log(self, spark: SparkSession, start_id: int = 1) -> DataFrame:
         """The audit log as a small DataFrame; call after the table was materialised."""
+        if self._pending:
+            raise RuntimeError("call finish() and materialise its table before reading the log")
         rows = [(start_id + i, self.run_date, e.operation, self._count(e), e.notes)
                 for i, e in enumerate(self.entries)]
         return spark.createDataFrame(rows, AUDIT_SCHEMA)

@@ -94,7 +94,7 @@ def dedup_listing_key_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = CleaningRun(clean.null_sentinels(df, ["airbnb_id"], 0))
     run.delete("deduplicate listing key", lambda d: dedup.dedup_by_key(d, "airbnb_id", "id"),
                "lowest id kept per airbnb_id; NULL keys kept", reads_twice=True)
-    return run.df
+    return run.finish()
 
 
 def fill_listing_defaults_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,7 +234,7 @@ def dedup_composite_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = CleaningRun(df)
     run.delete("composite deduplication", lambda d: dedup.dedup_composite(d, composite_keys(), "id"),
                "name, host, 4-place coordinates and price", reads_twice=True)
-    return run.df.select("id")
+    return run.finish().select("id")
 
 
 def composite_duplicate_rows_query(spark: SparkSession, tables_dir: str) -> DataFrame:

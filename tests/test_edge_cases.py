@@ -130,7 +130,7 @@ def test_audit_counts_changed_rows(spark):
     run = audit.CleaningRun(df, dt.date(2024, 1, 1))
     run.update("default s", lambda d: clean.fill_constants(d, {"s": "y"}), ["s"])
     run.delete("drop x", lambda d: d.filter(F.col("s") != "x"))
-    run.df.write.format("noop").mode("overwrite").save()
+    run.finish().write.format("noop").mode("overwrite").save()
     log = run.log(spark).collect()
     assert [(r.operation, r.affected_rows) for r in log] == [("default s", 2), ("drop x", 1)]
 
