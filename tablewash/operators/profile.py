@@ -374,42 +374,41 @@ def approx_cardinalities(df: DataFrame, lg_k: int = 14) -> DataFrame:
 def profile_table(df: DataFrame, duplicates: bool = True, exclude_from_duplicates: Sequence[str] = ("id",)) -> DataFrame:
     """Combined per-column profile: counts, missing share, distinct count, unique
     and constant flags, duplicate rows, and numeric summaries for columns whose
-    values are all decimal numbers. ``duplicates=False`` skips the full-row
-    grouping, the most expensive part on wide tables."""
+    values are all decimal numbers.
+
+    Statistics come from the long form (one row per non-NULL cell) grouped by
+    column, so generated code does not grow with the number of columns.
+    ``duplicates=False`` skips the full-row grouping, the most expensive part on
+    wide tables.
+    """
     cols = df.columns
-    parsed = {c: T.parse_double(F.col(f"`{c}`").cast("string")) for c in cols}
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(cols):
-        v = F.col(f"`{c}`")
-        aggs += [F.count(v).alias(f"nn_{i}"),
-                 F.count_if(v.isNotNull() & parsed[c].isNull()).alias(f"bad_{i}"),
-                 F.avg(parsed[c]).alias(f"mean_{i}"), F.stddev_samp(parsed[c]).alias(f"std_{i}"),
-                 F.min(parsed[c]).alias(f"min_{i}"), F.max(parsed[c]).alias(f"max_{i}")]
-    one = df.agg(*aggs)
+    spark = df.sparkSession
+    rows = df.count()
+    long = _explode_columns(df, cols).filter(F.col("value").isNotNull())
+    x = T.parse_double(F.col("value"))
+    stats = long.groupBy("column_name", "position").agg(
+        F.count(F.lit(1)).alias("non_null"), F.count_if(x.isNull()).alias("bad"),
+        F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("lo"), F.max(x).alias("hi"))
+    distinct = distinct_counts(df, cols)
+    names = spark.createDataFrame([(c, i + 1) for i, c in enumerate(cols)], "column_name string, position int")
+    full = (F.broadcast(names).join(stats, ["column_name", "position"], "left")
+            .join(distinct, ["column_name", "position"], "left"))
     if duplicates:
         keep = [c for c in cols if c not in exclude_from_duplicates]
-        distinct_rows = df.select(*keep).distinct().count()
-        dup_col = F.col("rows") - F.lit(distinct_rows)
+        dup_col = F.lit(rows - df.select(*keep).distinct().count()).cast("bigint")
     else:
         dup_col = F.lit(None).cast("bigint")
-    items = []
-    for i, c in enumerate(cols):
-        numeric = (F.col(f"nn_{i}") > 0) & (F.col(f"bad_{i}") == 0)
-        items.append(F.struct(
-            F.lit(c).alias("column_name"), F.col("rows").alias("rows"), F.col(f"nn_{i}").alias("non_null"),
-            (F.col("rows") - F.col(f"nn_{i}")).alias("missing"),
-            F.try_divide(F.col("rows") - F.col(f"nn_{i}"), F.col("rows")).cast("double").alias("missing_share"),
-            dup_col.alias("duplicate_rows"),
-            F.when(numeric, F.col(f"mean_{i}")).alias("num_mean"),
-            F.when(numeric & (F.col(f"nn_{i}") > 1), F.col(f"std_{i}")).alias("num_std"),
-            F.when(numeric, F.col(f"min_{i}")).alias("num_min"),
-            F.when(numeric, F.col(f"max_{i}")).alias("num_max")))
-    per_col = one.select(F.inline(F.array(*items)))
-    distinct = distinct_counts(df, cols).select("column_name", "distinct_count")
-    out = per_col.join(distinct, "column_name", "left").withColumn(
-        "distinct_count", F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint"))
-    return out.select(
-        "column_name", "rows", "non_null", "missing", "missing_share", "distinct_count",
-        (F.col("distinct_count") == F.col("rows")).alias("is_unique"),
-        (F.col("distinct_count") == 1).alias("is_constant"),
-        "duplicate_rows", "num_mean", "num_std", "num_min", "num_max")
+    nn = F.coalesce(F.col("non_null"), F.lit(0))
+    numeric = (nn > 0) & (F.col("bad") == 0)
+    total = F.lit(rows).cast("bigint")
+    return full.select(
+        "column_name", total.alias("rows"), nn.alias("non_null"), (total - nn).alias("missing"),
+        F.try_divide(total - nn, total).cast("double").alias("missing_share"),
+        F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"),
+        (F.coalesce(F.col("distinct_count"), F.lit(0)) == total).alias("is_unique"),
+        (F.coalesce(F.col("distinct_count"), F.lit(0)) == 1).alias("is_constant"),
+        dup_col.alias("duplicate_rows"),
+        F.when(numeric, F.col("mean")).alias("num_mean"),
+        F.when(numeric & (nn > 1), F.col("std")).alias("num_std"),
+        F.when(numeric, F.col("lo")).alias("num_min"),
+        F.when(numeric, F.col("hi")).alias("num_max"))
