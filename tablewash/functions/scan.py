@@ -26,32 +26,46 @@ def _eq_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
+GROUP_KEY = "__gk"
+BLOCK = "__blk"
+
+
 def running_total(df: DataFrame, keys: Sequence[str], order_col: str, out: str,
                   weight: Column | None = None, block: int = DEFAULT_BLOCK,
-                  inclusive: bool = True) -> DataFrame:
+                  inclusive: bool = True, keep_block: bool = False) -> DataFrame:
     """Add ``out``: the running sum of ``weight`` (default 1) within each group of
     ``keys`` in ascending ``order_col`` order.
 
     ``order_col`` must be integral and unique within a group. Group keys may be
-    NULL; NULL forms a group of its own. With ``weight`` omitted and
-    ``inclusive`` set, ``out`` is the 1-based position of the row in its group.
+    NULL; NULL forms a group of its own (the keys travel as one struct, which
+    matches NULL to NULL in joins). With ``weight`` omitted and ``inclusive``
+    set, ``out`` is the 1-based position of the row in its group.
+
+    The rows are shuffled once, by (group, block), for the in-block running
+    sum. Block totals are partial aggregates (one row per block and task in
+    their shuffle), offsets come from a window over the totals (one row per
+    block), and joining them back on (group, block) moves only that small side. With
+    ``keep_block`` the group and block columns stay, so a following running
+    total over the same groups and blocks needs no further shuffle.
     """
     keys = list(keys)
     w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
-    blk = "__blk"
-    wcol = "__w"
-    staged = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block))).withColumn(wcol, w)
-    totals = staged.groupBy(*keys, blk).agg(F.sum(wcol).alias("__blk_total"))
-    before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, blk, F.coalesce(F.sum("__blk_total").over(before), F.lit(0)).alias("__off"))
-    o = offsets.alias("__o")
-    s = staged.alias("__s")
-    joined = s.join(o, _eq_null_safe(s, o, keys + [blk]), "inner").select("__s.*", "__o.__off")
+    staged = df
+    if GROUP_KEY not in df.columns:
+        staged = staged.withColumn(GROUP_KEY, F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0))
+    if BLOCK not in df.columns:
+        staged = staged.withColumn(BLOCK, F.floor(F.col(order_col) / F.lit(block)))
+    staged = staged.withColumn("__w", w)
     frame_end = Window.currentRow if inclusive else -1
-    within = (Window.partitionBy(*keys, blk).orderBy(order_col)
+    within = (Window.partitionBy(GROUP_KEY, BLOCK).orderBy(order_col)
               .rowsBetween(Window.unboundedPreceding, frame_end))
-    value = F.col("__off") + F.coalesce(F.sum(wcol).over(within), F.lit(0))
-    return joined.withColumn(out, value).drop(blk, wcol, "__off")
+    local = staged.withColumn("__local", F.coalesce(F.sum("__w").over(within), F.lit(0)))
+    totals = staged.groupBy(GROUP_KEY, BLOCK).agg(F.sum("__w").alias("__bt"))
+    before = Window.partitionBy(GROUP_KEY).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(GROUP_KEY, BLOCK, F.coalesce(F.sum("__bt").over(before), F.lit(0)).alias("__off"))
+    joined = local.join(offsets, [GROUP_KEY, BLOCK])
+    result = joined.withColumn(out, F.col("__off") + F.col("__local")).drop("__w", "__local", "__off")
+    return result if keep_block else result.drop(GROUP_KEY, BLOCK)
 
 
 def position_in_group(df: DataFrame, keys: Sequence[str], order_col: str, out: str,

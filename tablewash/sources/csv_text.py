@@ -58,7 +58,7 @@ def records(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     base = distinct_lines(lines).select("file_path", "line_no", "line")
     q = base.withColumn("__q", quote_count(F.col("line")))
     before = running_total(q, ["file_path"], "line_no", "__before", weight=F.col("__q"),
-                           block=block, inclusive=False)
+                           block=block, inclusive=False, keep_block=True)
     starts = before.withColumn("__start", (F.col("__before") % 2 == 0).cast("int"))
     numbered = running_total(starts, ["file_path"], "line_no", "record_no", weight=F.col("__start"), block=block)
     grouped = numbered.groupBy("file_path", "record_no").agg(
