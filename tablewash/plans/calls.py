@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions import text as T
-from tablewash.functions.times import hour_ntz, parse_iso_ntz
+from tablewash.functions.times import parse_iso_hour_ntz
 from tablewash.operators import profile
 from tablewash.session import run_dir
 from tablewash.sources.tables import read_table
@@ -46,7 +46,7 @@ def count_by_place_hour(df: DataFrame) -> DataFrame:
     """Calls per (township, category, hour); rows without a readable time are left out.
     Partial aggregation keeps a hot township to one row per task in the shuffle."""
     keyed = df.select("twp", call_category("title").alias("category"),
-                      hour_ntz(parse_iso_ntz("timeStamp")).alias("hour"))
+                      parse_iso_hour_ntz("timeStamp").alias("hour"))
     return (keyed.filter(F.col("hour").isNotNull())
             .groupBy("twp", "category", "hour").agg(F.count(F.lit(1)).alias("calls")))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewash.functions.times import hour_ntz, parse_iso_ntz, parse_iso_utc
+from tablewash.functions.times import parse_iso_hour_ntz, parse_iso_utc
 from tablewash.plans.calls import call_category
 from tablewash.streaming.sinks import write_batch
 
@@ -26,7 +26,7 @@ def hourly_counts(calls: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFra
     """Streaming aggregate of calls per (township, category, hour)."""
     events = (calls.select("twp", call_category("title").alias("category"),
                            parse_iso_utc("timeStamp").alias("event_time"),
-                           hour_ntz(parse_iso_ntz("timeStamp")).alias("hour"))
+                           parse_iso_hour_ntz("timeStamp").alias("hour"))
               .filter(F.col("event_time").isNotNull())
               .withWatermark("event_time", lateness))
     # The window drives state eviction; the zone-free hour, one per window
