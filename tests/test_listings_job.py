@@ -81,3 +81,19 @@ def test_reports_continue_the_audit_ids(spark, job, tmp_path):
     J.store_reports(ready, str(tmp_path / "r2"), log_path)
     ids = sorted(r.id for r in spark.read.parquet(log_path).collect())
     assert ids == list(range(1, 17))
+
+
+def test_job_on_odd_tables_keeps_its_invariants(spark, odd, tmp_path):
+    paths = J.run_cleaning_job(spark, odd, str(tmp_path / "out"), run_date=dt.date(2024, 1, 2))
+    log = spark.read.parquet(paths["audit_log"]).orderBy("id").collect()
+    ready = spark.read.parquet(paths["extract"])
+    raw = L.listings(spark, odd).count()
+    deleted = sum(r.affected_rows for r in log if r.operation.startswith(("deduplicate", "delete", "composite")))
+    assert len(log) == 38 and raw - deleted == ready.count()
+    rows = ready.collect()
+    keys = [r.airbnb_id for r in rows if r.airbnb_id is not None]
+    assert len(keys) == len(set(keys)) and len({r.id for r in rows}) == len(rows)
+    assert all(r.price_usd is not None and r.service_fee_usd is not None for r in rows)
+    assert all(0 <= r.availability_365 <= 365 and r.minimum_nights >= 0 for r in rows)
+    back = csv_io.read_typed_csv(spark, paths["csv"], ready.schema)
+    assert back.exceptAll(ready).count() == 0 and ready.exceptAll(back).count() == 0
