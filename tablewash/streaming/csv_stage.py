@@ -2,7 +2,8 @@
 
 Landed files hold text lines ``(file_path, line_no, line)`` and arrive whole.
 Each micro-batch is parsed exactly like the batch staging load and appended
-to the records table and the per-kind staging tables; the stream's checkpoint
+to the records table, the per-kind staging tables (columns named from each
+file's header) and the load log (rows per file); the stream's checkpoint
 records which landed files were consumed, so a restart resumes with the next
 file and never repeats or loses one.
 """
@@ -29,11 +30,22 @@ def start_staging(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
            .parquet(landing_dir))
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        recs = parsed_records(batch)
-        write_batch(recs, batch_id, os.path.join(out_dir, "records"))
-        heads = csv_text.header_fields(batch)
-        kinds = recs.join(heads, "file_path").withColumn("kind", csv_text.file_name(F.col("file_path")))
-        write_batch(kinds, batch_id, os.path.join(out_dir, "staged"))
+        records_path = os.path.join(out_dir, "records")
+        write_batch(parsed_records(batch), batch_id, records_path)
+        # Later outputs read this batch's written records back instead of parsing again.
+        recs = batch.sparkSession.read.parquet(records_path).filter(F.col("batch_id") == batch_id).drop("batch_id")
+        heads = csv_text.header_fields(batch).withColumn("kind", csv_text.file_name(F.col("file_path")))
+        kinds = heads.groupBy("kind").agg(F.min_by("header", "file_path").alias("header")).collect()
+        keyed = recs.join(heads.select("file_path", "kind"), "file_path")
+        for row in kinds:
+            names = list(row["header"])
+            cols = [F.col("fields")[i].alias(n or f"column_{i + 1}") for i, n in enumerate(names)]
+            table = keyed.filter(F.col("kind") == row["kind"]).select("file_path", "row_id", *cols)
+            write_batch(table, batch_id, kind_path(out_dir, row["kind"]))
+        loaded = recs.groupBy("file_path").agg(F.count(F.lit(1)).alias("affected_rows"))
+        write_batch(loaded.select(F.current_date().alias("cleaning_date"), F.lit("stage csv file").alias("operation"),
+                                  "affected_rows", F.concat(F.lit("loaded "), F.col("file_path")).alias("notes")),
+                    batch_id, os.path.join(out_dir, "audit_log"))
 
     writer = src.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -45,12 +57,10 @@ def staged_records(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, "records")).select("file_path", "row_id", "n_fields", "fields")
 
 
+def kind_path(out_dir: str, kind: str) -> str:
+    return os.path.join(out_dir, "staged", kind.replace(".", "_"))
+
+
 def staged_kind(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     """The all-text staging table of one file kind, columns named from its header."""
-    rows = spark.read.parquet(os.path.join(out_dir, "staged")).filter(F.col("kind") == kind)
-    header = rows.select("header").first()
-    if header is None:
-        return rows.select("file_path", "row_id")
-    names = list(header["header"])
-    return rows.select("file_path", "row_id", *[F.col("fields")[i].alias(n or f"column_{i + 1}")
-                                                for i, n in enumerate(names)])
+    return spark.read.parquet(kind_path(out_dir, kind)).drop("batch_id")

@@ -80,6 +80,10 @@ def test_csv_staging_stream_resumes_without_repeats(spark, tmp_path):
                    ("in/c/customers.csv", 2, ("2", None))]
     heart = sorted(tuple(r) for r in csv_stage.staged_kind(spark, out, "heart.csv").select("Age", "Sex").collect())
     assert heart == [('4"1', "F"), ("40", "M"), ("50", "F")]
+    notes = sorted(csv_stage.staged_kind(spark, out, "customers.csv").columns)
+    assert notes == ["CustomerID", "Note", "file_path", "row_id"]
+    log = {r.notes: r.affected_rows for r in spark.read.parquet(os.path.join(out, "audit_log")).collect()}
+    assert log == {"loaded in/a/heart.csv": 2, "loaded in/b/heart.csv": 1, "loaded in/c/customers.csv": 2}
 
 
 def test_call_counts_do_not_depend_on_session_time_zone(spark, tmp_path):
