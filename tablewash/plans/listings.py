@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tablewash.functions import text as T
 from tablewash.operators import clean, dedup, impute
+from tablewash.operators.audit import CleaningRun, append_log, next_log_id
+from tablewash.session import run_dir
 from tablewash.sources.tables import read_table
 
 # Integer columns of the staged listings, narrowed from integer text.
@@ -54,6 +56,17 @@ def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "listings_raw")
 
 
+def logged_result(run: CleaningRun, name: str) -> DataFrame:
+    """Write the run's table, append its step counts to an audit table beside it,
+    and continue from the written table."""
+    spark = run.df.sparkSession
+    out = run_dir(spark, name)
+    run.finish().write.mode("errorifexists").parquet(f"{out}/data")
+    log_path = f"{out}/audit_log"
+    append_log(run.log(spark, next_log_id(spark, log_path)), log_path)
+    return spark.read.parquet(f"{out}/data")
+
+
 def coordinate(c: str) -> Column:
     """A coordinate as an exact decimal, so means do not depend on summation order."""
     return T.parse_decimal(c, 20, 10)
@@ -88,13 +101,13 @@ def null_blank_ids_license_query(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def dedup_listing_key_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Remove repeated listing keys, keeping the first-loaded row per key."""
-    from tablewash.operators.audit import CleaningRun
+    """Remove repeated listing keys, keeping the first-loaded row per key; the
+    removed row count goes to the audit log."""
     df = listings(spark, tables_dir).select("id", "airbnb_id")
     run = CleaningRun(clean.null_sentinels(df, ["airbnb_id"], 0))
     run.delete("deduplicate listing key", lambda d: dedup.dedup_by_key(d, "airbnb_id", "id"),
                "lowest id kept per airbnb_id; NULL keys kept", reads_twice=True)
-    return run.finish()
+    return logged_result(run, "dedup_listing_key")
 
 
 def fill_listing_defaults_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,13 +139,16 @@ def fill_country_code_pair_query(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def delete_unlocated_unconfirmed_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drop unconfirmed hosts' listings that lack a coordinate."""
+    """Drop unconfirmed hosts' listings that lack a coordinate; the removed row
+    count goes to the audit log."""
     df = listings(spark, tables_dir).select("id", "host_identity_verified", "geo_lat", "geo_long")
     df = clean.null_blanks(df, ["host_identity_verified", "geo_lat", "geo_long"])
     df = clean.fill_constants(df, {"host_identity_verified": "unconfirmed"})
     cond = (F.col("host_identity_verified") == "unconfirmed") & (
         F.col("geo_lat").isNull() | F.col("geo_long").isNull())
-    return clean.delete_where(df, cond).select("id")
+    run = CleaningRun(df)
+    run.delete("delete unconfirmed rows lacking a coordinate", lambda d: clean.delete_where(d, cond))
+    return logged_result(run, "delete_unlocated_unconfirmed").select("id")
 
 
 def centroids(df: DataFrame) -> DataFrame:
@@ -228,13 +244,13 @@ def composite_keys() -> dict[str, Column]:
 
 
 def dedup_composite_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Remove near-duplicates, keeping the first-loaded row of each group."""
-    from tablewash.operators.audit import CleaningRun
+    """Remove near-duplicates, keeping the first-loaded row of each group; the
+    removed row count goes to the audit log."""
     df = listings(spark, tables_dir).select("id", "airbnb_name", "host_name", "geo_lat", "geo_long", "price")
     run = CleaningRun(df)
     run.delete("composite deduplication", lambda d: dedup.dedup_composite(d, composite_keys(), "id"),
                "name, host, 4-place coordinates and price", reads_twice=True)
-    return run.finish().select("id")
+    return logged_result(run, "dedup_composite").select("id")
 
 
 def composite_duplicate_rows_query(spark: SparkSession, tables_dir: str) -> DataFrame:

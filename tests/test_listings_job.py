@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -97,3 +98,16 @@ def test_job_on_odd_tables_keeps_its_invariants(spark, odd, tmp_path):
     assert all(0 <= r.availability_365 <= 365 and r.minimum_nights >= 0 for r in rows)
     back = csv_io.read_typed_csv(spark, paths["csv"], ready.schema)
     assert back.exceptAll(ready).count() == 0 and ready.exceptAll(back).count() == 0
+
+
+def test_deleting_steps_log_their_counts(spark, sf001):
+    import glob
+    raw = L.listings(spark, sf001).count()
+    for query, name in ((L.dedup_listing_key_query, "dedup_listing_key"),
+                        (L.delete_unlocated_unconfirmed_query, "delete_unlocated_unconfirmed"),
+                        (L.dedup_composite_query, "dedup_composite")):
+        kept = query(spark, sf001).count()
+        base = spark.sparkContext.getCheckpointDir().replace("file:", "")
+        logs = sorted(glob.glob(f"{base}/{name}-*/audit_log"), key=os.path.getmtime)
+        entry = spark.read.parquet(logs[-1]).collect()
+        assert len(entry) == 1 and entry[0].affected_rows == raw - kept
