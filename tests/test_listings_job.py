@@ -111,3 +111,14 @@ def test_deleting_steps_log_their_counts(spark, sf001):
         logs = sorted(glob.glob(f"{base}/{name}-*/audit_log"), key=os.path.getmtime)
         entry = spark.read.parquet(logs[-1]).collect()
         assert len(entry) == 1 and entry[0].affected_rows == raw - kept
+
+
+def test_report_sizes_after_the_full_job(spark, tmp_path):
+    from pyspark.sql import functions as F
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    paths = J.run_cleaning_job(spark, tables, str(tmp_path / "job"))
+    ready = spark.read.parquet(paths["extract"]).withColumn(
+        "instant_bookable", F.when(F.col("instant_bookable"), "TRUE").when(~F.col("instant_bookable"), "FALSE"))
+    sizes = [r.report_rows for r in
+             J.store_reports(ready, str(tmp_path / "reports"), paths["audit_log"]).collect()]
+    assert sizes == [2, 8, 10, 6, 3, 6, 3, 15]
