@@ -17,6 +17,7 @@ EXTREME_COLUMNS = ("Price", "Rating_Count", "Maximum_Installs")
 
 
 def apps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan the staged app-store table."""
     return read_table(spark, tables_dir, "apps")
 
 
@@ -39,6 +40,7 @@ def size_mb(c: str | Column) -> Column:
 
 
 def store_date(c: str) -> Column:
+    """Store dates such as 'Feb 26, 2020' that are real dates; other text is NULL."""
     return F.when(F.col(c).rlike(STORE_DATE_PATTERN), F.try_to_date(F.col(c), "MMM d, yyyy"))
 
 
@@ -62,6 +64,7 @@ def typed_apps(df: DataFrame) -> DataFrame:
 
 
 def typed_apps_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The app-store snapshot with numbers, flags, sizes in MB, dates and scrape times typed."""
     return typed_apps(apps(spark, tables_dir))
 
 
@@ -77,6 +80,7 @@ def latest_app_snapshot(df: DataFrame) -> DataFrame:
 
 
 def latest_app_snapshot_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per app: its latest scrape, rows without an App_Id kept."""
     return typed_apps(latest_app_snapshot(apps(spark, tables_dir)))
 
 
@@ -86,10 +90,12 @@ def profile_info_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_top_values_query(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The most frequent values of the app table's categorical columns."""
     return profile.profile_top_values(apps(spark, tables_dir), TOP_VALUE_COLUMNS, k)
 
 
 def profile_extremes_query(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The smallest and largest distinct values of the app table's numeric columns."""
     return profile.profile_extremes(apps(spark, tables_dir), EXTREME_COLUMNS, k)
 
 

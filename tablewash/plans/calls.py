@@ -15,6 +15,7 @@ from tablewash.sources.tables import read_table
 
 
 def calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan the staged emergency-calls table."""
     return read_table(spark, tables_dir, "emergency_calls")
 
 
@@ -39,6 +40,7 @@ def split_title_desc(df: DataFrame) -> DataFrame:
 
 
 def call_desc_station_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category and reason from each call's title, and the station from its description."""
     return split_title_desc(calls(spark, tables_dir).select("id", "title", "desc"))
 
 
@@ -52,6 +54,7 @@ def count_by_place_hour(df: DataFrame) -> DataFrame:
 
 
 def calls_by_place_hour_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls per township, call category and clock hour."""
     return count_by_place_hour(calls(spark, tables_dir))
 
 
@@ -65,6 +68,7 @@ def dedup_repeated_calls(df: DataFrame) -> DataFrame:
 
 
 def dedup_repeated_calls_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calls without rows that repeat another call in every column but id."""
     return dedup_repeated_calls(calls(spark, tables_dir))
 
 

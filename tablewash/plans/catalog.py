@@ -33,9 +33,11 @@ def column_list(catalog: DataFrame, exclude: str = "id") -> DataFrame:
 
 
 def schema_catalog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table, column, position and Spark type of every staged column."""
     return schema_catalog(spark, {t: read_table(spark, tables_dir, t) for t in CATALOG_TABLES})
 
 
 def column_list_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged table's column names as one ordered comma-separated list without the id."""
     cat = schema_catalog(spark, {t: read_table(spark, tables_dir, t) for t in COLUMN_LIST_TABLES})
     return column_list(cat)

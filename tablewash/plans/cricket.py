@@ -34,6 +34,7 @@ def innings_totals(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def innings_totals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs, wickets and balls per match innings, with the match's season and winner."""
     return innings_totals(read_table(spark, tables_dir, "deliveries"), read_table(spark, tables_dir, "matches"))
 
 

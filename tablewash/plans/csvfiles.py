@@ -18,6 +18,7 @@ from tablewash.sources.tables import read_table
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan the landed CSV files held as text lines."""
     return read_table(spark, tables_dir, "csv_lines")
 
 
@@ -90,6 +91,7 @@ def stage_csv_files_query(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def header_catalog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed file's column names with their positions, from its header line."""
     return csv_text.header_catalog(lines(spark, tables_dir))
 
 
@@ -116,11 +118,13 @@ def infer_types(recs: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def infer_csv_types_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The narrowest type each landed file's columns fit, with their NULL counts."""
     src = lines(spark, tables_dir)
     return infer_types(parsed_records(src), csv_text.header_catalog(src))
 
 
 def records_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Parsed records, with their file's header, of the landed files with one file name."""
     src = lines(spark, tables_dir)
     src = src.filter(csv_text.file_name(F.col("file_path")) == name)
     return with_header(parsed_records(src), src)

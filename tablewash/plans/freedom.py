@@ -16,6 +16,7 @@ MISSING_TOKEN = "-"
 
 
 def freedom(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan the staged freedom-index table."""
     return read_table(spark, tables_dir, "freedom_scores")
 
 
@@ -42,6 +43,7 @@ def segment_correlations(df: DataFrame, segment: str, target: str, parts: list[s
 
 
 def segment_correlations_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of the overall score with its personal and economic parts per region."""
     return segment_correlations(freedom(spark, tables_dir), "region", "hf_score", ["pf_score", "ef_score"])
 
 
@@ -73,6 +75,7 @@ def wide_profile_by_family(df: DataFrame, exclude: tuple[str, ...] = ("id",)) ->
 
 
 def wide_profile_by_family_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing cells and mean value of the wide freedom table per column family."""
     return wide_profile_by_family(freedom(spark, tables_dir))
 
 

@@ -53,6 +53,7 @@ PRICE_FEE_RATIO = 5
 
 
 def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan the staged listings table."""
     return read_table(spark, tables_dir, "listings_raw")
 
 
@@ -158,6 +159,7 @@ def centroids(df: DataFrame) -> DataFrame:
 
 
 def neighbourhood_centroids_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean coordinates and listing count per neighbourhood, country and code."""
     return centroids(listings(spark, tables_dir))
 
 
@@ -195,6 +197,7 @@ def stay_limits(df: DataFrame) -> DataFrame:
 
 
 def stay_limits_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum stay and yearly availability with defaults and limits applied."""
     df = listings(spark, tables_dir).select("id", "minimum_nights", "availability_365")
     return stay_limits(df)
 
@@ -213,6 +216,7 @@ def money(df: DataFrame) -> DataFrame:
 
 
 def parse_listing_money_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price and service fee in whole dollars, each filled from the other at 5 to 1."""
     df = listings(spark, tables_dir).select("id", "price", "service_fee")
     return money(df).select("id", "price_usd", "service_fee_usd")
 
@@ -227,6 +231,7 @@ def reviews_fill(df: DataFrame) -> DataFrame:
 
 
 def reviews_fill_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review count defaulted to 0; monthly rate 0 only where there are no reviews."""
     df = listings(spark, tables_dir).select("id", "number_of_reviews", "reviews_per_month")
     return reviews_fill(df)
 
@@ -282,6 +287,7 @@ def parse_review_dates(df: DataFrame) -> DataFrame:
 
 
 def parse_review_dates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last review dates parsed from month/day/year text through a side table merged by id."""
     df = listings(spark, tables_dir).select("id", "last_review")
     return parse_review_dates(df)
 
@@ -294,6 +300,7 @@ def cap_review_year_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sanitize_export_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing names and house rules made safe for a comma-separated export."""
     df = listings(spark, tables_dir).select("id", "airbnb_name", "house_rules")
     return clean.sanitize_text(df, ["airbnb_name", "house_rules"])
 
@@ -313,15 +320,18 @@ def neighbourhood_borough_conflicts_query(spark: SparkSession, tables_dir: str)
 
 
 def duplicate_keys_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing keys occurring more than once, with their counts."""
     return dedup.duplicate_keys(listings(spark, tables_dir).select("airbnb_id"), "airbnb_id", "key_count")
 
 
 def duplicate_key_rows_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listing row whose non-NULL key repeats, with how often the key occurs."""
     df = clean.null_sentinels(listings(spark, tables_dir).select("id", "airbnb_id"), ["airbnb_id"], 0)
     return dedup.duplicate_key_rows(df, "airbnb_id", "dup_count").select("id", "airbnb_id", "dup_count")
 
 
 def fingerprint_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings repeating an earlier listing's name-and-host fingerprint, with their rank."""
     df = listings(spark, tables_dir).select("id", "airbnb_name", "host_name")
     return dedup.fingerprint_duplicates(df, ["airbnb_name", "host_name"], "id").select(
         "id", "fingerprint", "dup_rank")

@@ -17,13 +17,6 @@ from tablewash.functions import text as T
 from tablewash.operators import clean, profile, reports
 from tablewash.plans import listings as L
 
-# Report names and their builders, in the order they are stored.
-REPORT_NAMES = (
-    "report_host_price", "report_host_roomtype", "report_host_neighbourhood", "report_host_policy",
-    "report_policy_price", "report_policy_bookable_price", "report_policy_rules", "report_policy_location",
-)
-
-
 def priced(df: DataFrame) -> DataFrame:
     """Staged listings with money parsed and filled, keeping rows with both amounts,
     with default keys and repaired stay and review numbers."""
@@ -46,10 +39,12 @@ def priced(df: DataFrame) -> DataFrame:
 
 
 def priced_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged listings after the light preparation the reports need."""
     return priced(L.listings(spark, tables_dir))
 
 
 def report_host_price(df: DataFrame) -> DataFrame:
+    """Reviews, price, fee, availability and rating means by host verification."""
     return reports.summarize(df, ["host_identity_verified"], {
         "avg_reviews": reports.exact_mean("number_of_reviews"),
         "avg_price": reports.exact_mean("price_usd"),
@@ -60,6 +55,7 @@ def report_host_price(df: DataFrame) -> DataFrame:
 
 
 def report_host_roomtype(df: DataFrame) -> DataFrame:
+    """Mean price and listing count by host verification and room type."""
     return reports.summarize(df, ["host_identity_verified", "room_type"], {
         "avg_price": reports.exact_mean("price_usd"),
         "total_listings": F.count(F.lit(1)),
@@ -67,16 +63,19 @@ def report_host_roomtype(df: DataFrame) -> DataFrame:
 
 
 def report_host_neighbourhood(df: DataFrame) -> DataFrame:
+    """Listing count by host verification and borough."""
     return reports.summarize(df, ["host_identity_verified", "neighbourhood_group"],
                              {"total_listings": F.count(F.lit(1))})
 
 
 def report_host_policy(df: DataFrame) -> DataFrame:
+    """Listing count by host verification and cancellation policy."""
     return reports.summarize(df, ["host_identity_verified", "cancellation_policy"],
                              {"total_listings": F.count(F.lit(1))})
 
 
 def report_policy_price(df: DataFrame) -> DataFrame:
+    """Mean price, availability and reviews by cancellation policy."""
     return reports.summarize(df, ["cancellation_policy"], {
         "avg_price": reports.exact_mean("price_usd"),
         "avg_availability": reports.exact_mean("availability_365"),
@@ -85,6 +84,7 @@ def report_policy_price(df: DataFrame) -> DataFrame:
 
 
 def report_policy_bookable_price(df: DataFrame) -> DataFrame:
+    """Mean total cost (price plus fee) by cancellation policy and instant booking."""
     return reports.summarize(df, ["cancellation_policy", "instant_bookable"], {
         "avg_total_cost": reports.exact_mean(F.col("price_usd") + F.col("service_fee_usd")),
     })
@@ -98,10 +98,12 @@ def report_policy_rules(df: DataFrame) -> DataFrame:
 
 
 def report_policy_location(df: DataFrame) -> DataFrame:
+    """Listing count by cancellation policy and borough."""
     return reports.summarize(df, ["cancellation_policy", "neighbourhood_group"],
                              {"total_listings": F.count(F.lit(1))})
 
 
+# The stored reports and their builders, in the order they are stored.
 REPORTS = {
     "report_host_price": report_host_price,
     "report_host_roomtype": report_host_roomtype,
@@ -115,34 +117,42 @@ REPORTS = {
 
 
 def report_host_price_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host verification report over the priced staged listings."""
     return report_host_price(priced_listings(spark, tables_dir))
 
 
 def report_host_roomtype_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host verification by room type report over the priced staged listings."""
     return report_host_roomtype(priced_listings(spark, tables_dir))
 
 
 def report_host_neighbourhood_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host verification by borough report over the priced staged listings."""
     return report_host_neighbourhood(priced_listings(spark, tables_dir))
 
 
 def report_host_policy_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host verification by policy report over the priced staged listings."""
     return report_host_policy(priced_listings(spark, tables_dir))
 
 
 def report_policy_price_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancellation policy report over the priced staged listings."""
     return report_policy_price(priced_listings(spark, tables_dir))
 
 
 def report_policy_bookable_price_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Policy by instant booking cost report over the priced staged listings."""
     return report_policy_bookable_price(priced_listings(spark, tables_dir))
 
 
 def report_policy_rules_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Policy by house-rules length report over the priced staged listings."""
     return report_policy_rules(priced_listings(spark, tables_dir))
 
 
 def report_policy_location_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Policy by borough report over the priced staged listings."""
     return report_policy_location(priced_listings(spark, tables_dir))
 
 
@@ -158,11 +168,13 @@ def approx_price_quartiles_query(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def map_marks_by_year_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct map marks of location, construction year and price."""
     df = priced_listings(spark, tables_dir).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return reports.distinct_marks(df, ["latitude", "longitude", "construction_year", "price_usd"])
 
 
 def map_marks_by_policy_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct map marks of location, cancellation policy and price."""
     df = priced_listings(spark, tables_dir).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return reports.distinct_marks(df, ["latitude", "longitude", "cancellation_policy", "price_usd"])
 
@@ -177,10 +189,12 @@ def construction_year_bins_query(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def median_price_difference_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each borough's median price and its difference from the previous borough's."""
     return reports.median_difference(priced_listings(spark, tables_dir), "neighbourhood_group", "price_usd")
 
 
 def median_price_percent_rank_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boroughs ranked by median price as an ascending percentile rank."""
     return reports.median_percent_rank(priced_listings(spark, tables_dir), "neighbourhood_group", "price_usd")
 
 

@@ -15,22 +15,27 @@ CATEGORICAL_COLUMNS = ("experience_level", "employment_type", "job_title", "sala
 
 
 def salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan the staged salary-survey table."""
     return read_table(spark, tables_dir, "salaries")
 
 
 def profile_describe_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary statistics of every numeric column of the salary survey."""
     return profile.profile_describe(salaries(spark, tables_dir))
 
 
 def profile_duplicate_rows_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fully identical survey rows (ignoring the id) and how often each occurs."""
     return profile.profile_duplicate_rows(salaries(spark, tables_dir), ("id",), "occurrences")
 
 
 def profile_histogram_query(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Ten-bin histogram of salaries in US dollars."""
     return profile.profile_histogram(salaries(spark, tables_dir), T.parse_double("salary_in_usd"), bins)
 
 
 def profile_associations_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cramér's V between pairs of categorical survey columns."""
     return profile.profile_associations(salaries(spark, tables_dir), CATEGORICAL_COLUMNS)
 
 
@@ -51,6 +56,7 @@ def iqr_outliers(df: DataFrame, group: str, value: str, k: float = 1.5) -> DataF
 
 
 def salary_iqr_outliers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salaries outside the 1.5 interquartile-range fences of their experience level."""
     return iqr_outliers(salaries(spark, tables_dir), "experience_level", "salary_in_usd")
 
 
