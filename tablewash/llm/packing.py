@@ -24,6 +24,7 @@ from tablewash.sources.tables import read_table
 
 CAPACITY = 2048
 ID_BYTES = 4
+BROADCAST_PLACES = 500_000
 
 
 @lru_cache
@@ -103,7 +104,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
     by_length = by_task.groupBy("length").agg(F.floor(F.sum("n") / F.first(per_sequence)).alias("sequences"))
     longer = Window.orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
     first = by_length.withColumn("first", F.coalesce(F.sum("sequences").over(longer), F.lit(0))).drop("sequences")
-    ranked = pieces.join(tasks.join(first, "length"), ["length", "part"]).withColumn("rank", F.col("before") + F.col("place"))
+    places = cut_lineage(tasks.join(first, "length"), "piece_places")
+    if places.count() <= BROADCAST_PLACES:  # a row per task and length; a broadcast spares the ids a shuffle
+        places = F.broadcast(places)
+    ranked = pieces.join(places, ["length", "part"]).withColumn("rank", F.col("before") + F.col("place"))
     whole = F.col("rank") < F.floor(F.col("total") / per_sequence) * per_sequence
     columns = [F.col("id").alias(id_col), "start", F.col("length").cast("bigint").alias("length"), "ids", "doc_tokens"]
     filled = ranked.where(whole).select(*columns, (F.col("first") + F.floor(F.col("rank") / per_sequence)).alias("sequence_id"),
