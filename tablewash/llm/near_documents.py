@@ -35,6 +35,7 @@ WIDTH = 5
 SIGNATURE, ROWS = 101, 5
 SIMILARITY = 85
 BLOCK_SHINGLES = 1_000_000
+MARKS = 1 << 20
 
 
 def signed_documents(docs: DataFrame, id_col: str, text_col: str, width: int = WIDTH) -> DataFrame:
@@ -74,7 +75,8 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("key").agg(F.count("*").alias("size"))
     company = join_totals(members, sizes, ["key"]).groupBy("rep").agg(F.sum("size").alias("company"))
     return join_totals(members, company, ["rep"]).groupBy("key") \
-        .agg(F.max(F.struct("company", "rep")).alias("best")).select("key", F.col("best.rep").alias("hub"))
+        .agg(F.max(F.struct("company", "rep", "n")).alias("best")) \
+        .select("key", F.col("best.rep").alias("hub"), F.col("best.n").alias("hub_n"))
 
 
 def links_to_outsiders(similarity: int):
@@ -116,10 +118,16 @@ def near_links(signed: DataFrame, docs: DataFrame, similarity: int, id_col: str,
     hubs = cut_lineage(_hub_pairs(members), "bucket_hubs")
 
     wanted = members.select(F.col("rep").alias("id")).distinct()
-    texts = join_totals(docs.select(F.col(id_col).cast("bigint").alias("id"), text_col), wanted, ["id"])
+    # At most ``MARKS`` rows are broadcast; they keep most other texts out of the shuffle of the join.
+    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    marks = F.broadcast(wanted.select(mark.alias("mark")).distinct())
+    likely = docs.select(F.col(id_col).cast("bigint").alias("id"), text_col).withColumn("mark", mark).join(marks, "mark", "left_semi")
+    texts = join_totals(likely.drop("mark"), wanted, ["id"])
     sets = cut_lineage(shingle_sets(texts, width), "shingle_sets")
     one, other = (sets.select(F.col("id").alias(c), F.col("elements").alias(f"of_{c}")) for c in "ab")
-    pairs = join_totals(members, hubs, ["key"]).where("rep <> hub").select(F.col("rep").alias("a"), F.col("hub").alias("b")).distinct()
+    # Sets whose sizes differ too much can't be similar enough.
+    fitting = (F.col("rep") != F.col("hub")) & (100 * F.least("n", "hub_n") >= similarity * F.greatest("n", "hub_n"))
+    pairs = join_totals(members, hubs, ["key"]).where(fitting).select(F.col("rep").alias("a"), F.col("hub").alias("b")).distinct()
     common = F.size(F.array_intersect("of_a", "of_b"))
     close = cut_lineage(join_totals(join_totals(pairs, one, ["a"]), other, ["b"])
                         .where(_linked(common, F.size("of_a"), F.size("of_b"), similarity)).select("a", "b"), "hub_links")
