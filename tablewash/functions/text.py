@@ -63,7 +63,8 @@ def parse_decimal(c: str | Column, precision: int = 28, scale: int = 10,
 def parse_money(c: str | Column) -> Column:
     """Money text such as ``$1,060 `` to whole units, rounded half away from zero."""
     s = F.regexp_replace(col_of(c), r"[$, ]", "")
-    exact = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("decimal(38,6)"))
+    # The first decimal alone decides, so further ones are cut off rather than rounded into it.
+    exact = F.when(s.rlike(DECIMAL_PATTERN), F.regexp_replace(s, r"(\.[0-9])[0-9]+$", "$1").try_cast("decimal(38,6)"))
     return F.round(exact, 0).try_cast("int")
 
 
@@ -87,7 +88,3 @@ def fold(c: str | Column) -> Column:
     """The value under a case- and accent-insensitive collation, for grouping and equality."""
     return F.collate(col_of(c), CASE_ACCENT_INSENSITIVE)
 
-
-def round_half_up(c: str | Column, places: int) -> Column:
-    """Round a double half away from zero through an exact decimal."""
-    return F.round(col_of(c).cast("decimal(38,18)"), places).cast("double")

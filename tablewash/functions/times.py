@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ``yyyy-MM-dd HH:mm:ss`` with every field present.
-ISO_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+ISO_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -44,8 +44,3 @@ def parse_iso_utc(c: str | Column) -> Column:
     f = _fields(s)
     return F.when(s.rlike(ISO_SECONDS), F.try_make_timestamp(*f, F.lit("UTC")))
 
-
-def hour_ntz(ts: Column) -> Column:
-    """Truncate a timestamp without zone to its hour, from its own fields, so a
-    wall-clock time that a session zone skips (a daylight-saving gap) keeps its hour."""
-    return F.try_make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

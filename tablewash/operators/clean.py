@@ -83,7 +83,7 @@ def parse_currency(df: DataFrame, cols: Mapping[str, str]) -> DataFrame:
 def fill_by_ratio(df: DataFrame, a: str, b: str, ratio: int = 5) -> DataFrame:
     """Missing ``a`` is ``ratio`` times ``b``; missing ``b`` is ``a / ratio`` rounded half up."""
     ca, cb = F.col(a), F.col(b)
-    filled_a = F.coalesce(ca, (cb * F.lit(ratio)).try_cast(df.schema[a].dataType))
+    filled_a = F.coalesce(ca, (cb.cast("bigint") * F.lit(ratio)).try_cast(df.schema[a].dataType))
     filled_b = F.coalesce(cb, F.round(ca.cast("decimal(20,0)") / F.lit(ratio), 0).try_cast(df.schema[b].dataType))
     return df.withColumns({a: filled_a, b: filled_b})
 

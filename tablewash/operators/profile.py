@@ -245,6 +245,13 @@ def _pairs_long(df: DataFrame, cols: Sequence[str], value) -> DataFrame:
     return parsed.select(F.inline(zipped)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
+def _every_pair(stats: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Statistics by pair index with column names; pairs without common rows have ``n`` = 0."""
+    pairs = [(i, j, cols[i], cols[j]) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    named = stats.sparkSession.createDataFrame(pairs, "a int, b int, column_a string, column_b string")
+    return named.join(stats, ["a", "b"], "left").fillna(0, ["n"])
+
+
 def _average_ranks(long: DataFrame, side: str) -> DataFrame:
     """Average rank (ties share the mean rank) of each distinct value per pair."""
     counts = long.groupBy("a", "b", side).agg(F.count(F.lit(1)).alias("__n"))
@@ -286,10 +293,7 @@ def profile_correlations(df: DataFrame, cols: Sequence[str], value=None) -> Data
     stats = ranked.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"),
                                          _pearson(F.col("x"), F.col("y")).alias("pearson"),
                                          _pearson(F.col("rx"), F.col("ry")).alias("spearman"))
-    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "i int, name string")
-    na = F.broadcast(names.select(F.col("i").alias("a"), F.col("name").alias("column_a")))
-    nb = F.broadcast(names.select(F.col("i").alias("b"), F.col("name").alias("column_b")))
-    return stats.join(na, "a").join(nb, "b").select("column_a", "column_b", "n", "pearson", "spearman")
+    return _every_pair(stats, cols).select("column_a", "column_b", "n", "pearson", "spearman")
 
 
 def profile_associations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -301,15 +305,11 @@ def profile_associations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     joined = cells.join(rows_t, ["a", "b", "x"]).join(cols_t, ["a", "b", "y"])
     stats = joined.groupBy("a", "b").agg(
         F.sum("o").alias("n"),
-        F.sum(F.col("o") * F.col("o") / (F.col("r") * F.col("c"))).alias("phi"),
+        F.sum(F.col("o").cast("double") * F.col("o") / (F.col("r").cast("double") * F.col("c"))).alias("phi"),
         F.count_distinct("x").alias("R"), F.count_distinct("y").alias("C"))
     k = F.least("R", "C")
     v = F.when(k > 1, F.sqrt(F.greatest(F.col("phi") - 1, F.lit(0.0)) / (k - 1)))
-    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "i int, name string")
-    na = F.broadcast(names.select(F.col("i").alias("a"), F.col("name").alias("column_a")))
-    nb = F.broadcast(names.select(F.col("i").alias("b"), F.col("name").alias("column_b")))
-    return stats.withColumn("cramers_v", v).join(na, "a").join(nb, "b").select(
-        "column_a", "column_b", "n", "cramers_v")
+    return _every_pair(stats.withColumn("cramers_v", v), cols).select("column_a", "column_b", "n", "cramers_v")
 
 
 # Patterns for the narrower types a text column may fit.
@@ -361,9 +361,10 @@ def approx_cardinalities(df: DataFrame, lg_k: int = 14) -> DataFrame:
 
     With ``2**lg_k`` buckets the relative standard error is about
     ``1.04 / 2**(lg_k/2)`` (0.8% here); small columns stay in the sketch's
-    exact coupon mode, so their estimate is the true count.
+    exact coupon mode, so their estimate is the true count. Sketches skip empty
+    text, so every value gets a character in front.
     """
-    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(F.col(f"`{c}`").cast("string"), lg_k)).alias(f"d_{i}")
+    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(f"`{c}`").cast("string")), lg_k)).alias(f"d_{i}")
             for i, c in enumerate(df.columns)]
     one = df.agg(*aggs)
     items = [F.struct(F.lit(c).alias("column_name"), F.col(f"d_{i}").cast("bigint").alias("distinct_estimate"))

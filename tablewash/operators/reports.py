@@ -60,7 +60,7 @@ def stepped_bins(counts: DataFrame, col: str, steps: int = 10, out: str = "bin")
     lo, hi = bounds["lo"], bounds["hi"]
     if hi == lo:
         return counts.withColumn(out, F.lit(1))
-    raw = F.floor(F.lit(steps) * (F.col(col) - F.lit(lo)) / F.lit(hi - lo)) + 1
+    raw = F.floor(F.lit(steps) * (F.col(col).cast("bigint") - F.lit(lo)) / F.lit(hi - lo)) + 1
     return counts.withColumn(out, F.least(raw, F.lit(steps)).cast("int"))
 
 

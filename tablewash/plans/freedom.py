@@ -37,9 +37,9 @@ def segment_correlations(df: DataFrame, segment: str, target: str, parts: list[s
     """Pearson correlation of ``target`` with each of ``parts`` within each segment."""
     items = [F.struct(F.lit(p).alias("column_name"), indicator(p).alias("x")) for p in parts]
     long = df.select(F.col(segment), indicator(target).alias("y"), F.inline(F.array(*items)))
-    long = long.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    return long.groupBy(segment, "column_name").agg(
-        F.count(F.lit(1)).alias("n"), profile.pearson(F.col("y"), F.col("x")).alias("pearson"))
+    # Rows without both values stay as NULLs, so that segments without a common row appear with n = 0.
+    x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
+    return long.groupBy(segment, "column_name").agg(F.count(x).alias("n"), profile.pearson(y, x).alias("pearson"))
 
 
 def segment_correlations_query(spark: SparkSession, tables_dir: str) -> DataFrame:

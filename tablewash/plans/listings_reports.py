@@ -10,12 +10,17 @@ counts, repeated ones included.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions import text as T
 from tablewash.operators import clean, profile, reports
+from tablewash.operators.audit import append_log, next_log_id
 from tablewash.plans import listings as L
+from tablewash.session import run_dir
+
 
 def priced(df: DataFrame) -> DataFrame:
     """Staged listings with money parsed and filled, keeping rows with both amounts,
@@ -116,44 +121,61 @@ REPORTS = {
 }
 
 
+def store_report(report: DataFrame, name: str, path: str, audit_path: str, day: _dt.date | None = None) -> DataFrame:
+    """Write a report as a table of its own, append its size to the audit log and return the written rows."""
+    spark = report.sparkSession
+    report.write.mode("errorifexists").parquet(path)
+    written = spark.read.parquet(path)
+    entry = (next_log_id(spark, audit_path), day or _dt.date.today(), f"create {name}", written.count(), f"stored at {path}")
+    append_log(spark.createDataFrame(
+        [entry], "id int, cleaning_date date, operation string, affected_rows bigint, notes string"), audit_path)
+    return written
+
+
+def stored_report(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Build a report over the priced staged listings, store it and log its size in the audit log beside it."""
+    out = run_dir(spark, name)
+    return store_report(REPORTS[name](priced_listings(spark, tables_dir)), name, f"{out}/{name}", f"{out}/audit_log")
+
+
 def report_host_price_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host verification report over the priced staged listings."""
-    return report_host_price(priced_listings(spark, tables_dir))
+    return stored_report(spark, tables_dir, "report_host_price")
 
 
 def report_host_roomtype_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host verification by room type report over the priced staged listings."""
-    return report_host_roomtype(priced_listings(spark, tables_dir))
+    return stored_report(spark, tables_dir, "report_host_roomtype")
 
 
 def report_host_neighbourhood_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host verification by borough report over the priced staged listings."""
-    return report_host_neighbourhood(priced_listings(spark, tables_dir))
+    return stored_report(spark, tables_dir, "report_host_neighbourhood")
 
 
 def report_host_policy_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host verification by policy report over the priced staged listings."""
-    return report_host_policy(priced_listings(spark, tables_dir))
+    return stored_report(spark, tables_dir, "report_host_policy")
 
 
 def report_policy_price_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cancellation policy report over the priced staged listings."""
-    return report_policy_price(priced_listings(spark, tables_dir))
+    return stored_report(spark, tables_dir, "report_policy_price")
 
 
 def report_policy_bookable_price_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Policy by instant booking cost report over the priced staged listings."""
-    return report_policy_bookable_price(priced_listings(spark, tables_dir))
+    return stored_report(spark, tables_dir, "report_policy_bookable_price")
 
 
 def report_policy_rules_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Policy by house-rules length report over the priced staged listings."""
-    return report_policy_rules(priced_listings(spark, tables_dir))
+    return stored_report(spark, tables_dir, "report_policy_rules")
 
 
 def report_policy_location_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Policy by borough report over the priced staged listings."""
-    return report_policy_location(priced_listings(spark, tables_dir))
+    return stored_report(spark, tables_dir, "report_policy_location")
 
 
 def price_quartiles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
