@@ -21,10 +21,10 @@ from tablewash.session import get_session
 
 def _query_functions() -> dict:
     from tablewash.plans import (
-        apps, calls, cases, catalog, cricket, csvfiles, freedom, listings, listings_reports, salaries,
+        apps, calls, cases, catalog, cricket, csvfiles, freedom, listings, listings_reports, prices, salaries,
     )
     found = {}
-    for module in (apps, calls, cases, catalog, cricket, csvfiles, freedom, listings, listings_reports, salaries):
+    for module in (apps, calls, cases, catalog, cricket, csvfiles, freedom, listings, listings_reports, prices, salaries):
         for attr in dir(module):
             if attr.endswith("_query"):
                 found[attr[: -len("_query")]] = getattr(module, attr)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tablewash.plans import apps, calls, cases, cricket, freedom, listings_reports as R, salaries
+from tablewash.plans import apps, calls, cases, cricket, freedom, listings_reports as R, prices, salaries
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -37,6 +37,7 @@ CASES = [
     (salaries.profile_associations_query, salaries.PROFILE_ASSOCIATIONS_SQL),
     (salaries.salary_iqr_outliers_query, salaries.SALARY_IQR_OUTLIERS_SQL),
     (cases.ratio_sum_check_query, cases.RATIO_SUM_CHECK_SQL),
+    (prices.rows_summing_other_rows_query, prices.ROWS_SUMMING_OTHER_ROWS_SQL),
     (freedom.segment_correlations_query, freedom.SEGMENT_CORRELATIONS_SQL),
 ]
 
