@@ -3,16 +3,14 @@ inference, and typed records for the heart-study, customer and vehicle files."""
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions import text as T
-from tablewash.functions.scan import position_in_group
-from tablewash.operators.audit import AUDIT_SCHEMA, append_log
-from tablewash.session import run_dir
+from tablewash.operators.audit import append_log
+from tablewash.session import cut_lineage, run_dir
 from tablewash.sources import csv_text
 from tablewash.sources.tables import read_table
 
@@ -22,14 +20,19 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "csv_lines")
 
 
+def all_records(lines_df: DataFrame) -> DataFrame:
+    """``file_path, row_id, n_fields, fields`` for every record; ``row_id`` 0 is the header."""
+    return csv_text.parse_records(csv_text.records(lines_df))
+
+
 def parsed_records(lines_df: DataFrame) -> DataFrame:
     """``file_path, row_id, n_fields, fields`` for every data record."""
-    return csv_text.parse_records(csv_text.records(lines_df))
+    return all_records(lines_df).where("row_id > 0")
 
 
-def with_header(recs: DataFrame, lines_df: DataFrame) -> DataFrame:
-    """Attach each file's header names (one row per file, so a small join side)."""
-    return recs.join(csv_text.header_fields(lines_df), "file_path", "left")
+def with_header(recs: DataFrame) -> DataFrame:
+    """The data records with their file's names, from all records."""
+    return recs.where("row_id > 0").join(csv_text.headers(recs), "file_path")
 
 
 def field(name: str) -> Column:
@@ -38,56 +41,60 @@ def field(name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
 
 
-def stage_by_kind(recs: DataFrame, lines_df: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write one all-text staging table per file kind (file name), columns named
-    from the header, with a surrogate load-order ``id`` per kind (files in path
-    order, records in file order). Returns kind -> table path."""
-    heads = csv_text.header_fields(lines_df).withColumn("kind", csv_text.file_name(F.col("file_path")))
-    kinds = heads.groupBy("kind").agg(F.min_by("header", "file_path").alias("header")).collect()
-    files = heads.select("kind", "file_path")
-    file_no = files.withColumn("file_no", F.row_number().over(Window.partitionBy("kind").orderBy("file_path")))
-    keyed = recs.join(file_no, "file_path").withColumn(
-        "__order", F.col("file_no").cast("bigint") * F.lit(1 << 32) + F.col("row_id"))
-    numbered = position_in_group(keyed, ["kind"], "__order", "id")
-    # Number once, stored by kind; each kind's table then reads only its partition.
-    by_kind = os.path.join(out_dir, "numbered")
-    numbered.select("kind", "id", "file_path", "row_id", "fields").write.mode("errorifexists") \
-        .partitionBy("kind").parquet(by_kind)
-    stored = recs.sparkSession.read.parquet(by_kind)
+# Layout of the stored records; row_id 0 is a file's header.
+RECORDS_SCHEMA = "file_path string, row_id bigint, n_fields int, fields array<string>"
+
+
+def kind_headers(recs: DataFrame) -> dict[str, list[str]]:
+    """The names of each file kind (file name), from its first file in path order."""
+    heads = csv_text.headers(recs).groupBy(csv_text.file_name(F.col("file_path")).alias("kind")).agg(
+        F.min_by("header", "file_path").alias("header"))
+    return {row["kind"]: list(row["header"]) for row in heads.collect()}
+
+
+def named_fields(header: list[str]) -> list[Column]:
+    """The record's fields under the names in ``header``; an empty name becomes ``column_N``."""
+    return [F.get("fields", F.lit(i)).alias(name or f"column_{i + 1}") for i, name in enumerate(header)]
+
+
+def stage_by_kind(recs: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write one all-text staging table per file kind, columns named from the header.
+
+    ``recs`` has a column ``kind`` by which its files are stored. The surrogate
+    ``id`` is unique and rises in load order (files in path order, records in
+    file order), with gaps. Returns kind -> table path.
+    """
     paths = {}
-    for row in kinds:
-        kind, header = row["kind"], list(row["header"])
-        cols = [F.col("fields")[i].alias(name if name else f"column_{i + 1}") for i, name in enumerate(header)]
-        path = os.path.join(out_dir, "staged", kind.replace(".", "_"))
-        (stored.filter(F.col("kind") == kind)
-         .select("id", "file_path", "row_id", *cols)
-         .write.mode("errorifexists").parquet(path))
-        paths[kind] = path
+    for kind, header in kind_headers(recs).items():
+        paths[kind] = os.path.join(out_dir, "staged", kind.replace(".", "_"))
+        rows = recs.where((F.col("kind") == kind) & (F.col("row_id") > 0)).orderBy("file_path", "row_id")
+        (rows.select((F.monotonically_increasing_id() + 1).alias("id"), "file_path", "row_id", *named_fields(header))
+         .write.mode("errorifexists").parquet(paths[kind]))
     return paths
 
 
-def staging_audit(recs: DataFrame, run_date: _dt.date | None = None) -> DataFrame:
-    """Audit rows: records loaded per file."""
-    day = run_date or _dt.date.today()
-    per_file = recs.groupBy("file_path").agg(F.count(F.lit(1)).alias("affected_rows"))
-    w = Window.orderBy("file_path")
-    return per_file.select(F.row_number().over(w).cast("int").alias("id"), F.lit(day).alias("cleaning_date"),
-                           F.lit("stage csv file").alias("operation"), "affected_rows",
-                           F.concat(F.lit("loaded "), F.col("file_path")).alias("notes")).select(
-        *[F.col(f.name).cast(f.dataType) for f in AUDIT_SCHEMA.fields])
+def load_log(recs: DataFrame) -> DataFrame:
+    """Log rows: data records loaded per file."""
+    loaded = recs.groupBy("file_path").agg(F.count_if(F.col("row_id") > 0).alias("affected_rows"))
+    return loaded.select(F.current_date().alias("cleaning_date"), F.lit("stage csv file").alias("operation"),
+                         "affected_rows", F.concat(F.lit("loaded "), F.col("file_path")).alias("notes"))
+
+
+def stage_lines(lines_df: DataFrame, out_dir: str) -> DataFrame:
+    """Parse files held as lines; write their records, the per-kind staging tables and
+    the load log under ``out_dir``; return the written data records."""
+    path = os.path.join(out_dir, "records")
+    kind = csv_text.file_name(F.col("file_path"))
+    all_records(lines_df).withColumn("kind", kind).write.mode("errorifexists").partitionBy("kind").parquet(path)
+    recs = lines_df.sparkSession.read.schema(f"{RECORDS_SCHEMA}, kind string").parquet(path)
+    stage_by_kind(recs, out_dir)
+    append_log(load_log(recs), os.path.join(out_dir, "audit_log"))
+    return recs.where("row_id > 0").drop("kind")
 
 
 def stage_csv_files_query(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse every landed file, write the records, the per-kind staging tables and
-    the per-file load counts to the audit log, and return the written records."""
-    out = output_dir or run_dir(spark, "csv_staging")
-    src = lines(spark, tables_dir)
-    records_path = os.path.join(out, "records")
-    parsed_records(src).write.mode("errorifexists").parquet(records_path)
-    recs = spark.read.parquet(records_path)
-    stage_by_kind(recs, src, out)
-    append_log(staging_audit(recs), os.path.join(out, "audit_log"))
-    return recs
+    """Every landed file's data records, staged as by :func:`stage_lines`."""
+    return stage_lines(lines(spark, tables_dir), output_dir or run_dir(spark, "csv_staging"))
 
 
 def header_catalog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,15 +126,15 @@ def infer_types(recs: DataFrame, headers: DataFrame) -> DataFrame:
 
 def infer_csv_types_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The narrowest type each landed file's columns fit, with their NULL counts."""
-    src = lines(spark, tables_dir)
-    return infer_types(parsed_records(src), csv_text.header_catalog(src))
+    recs = cut_lineage(all_records(lines(spark, tables_dir)), "csv_records")
+    return infer_types(recs.where("row_id > 0"), csv_text.positions(csv_text.headers(recs)))
 
 
 def records_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Parsed records, with their file's header, of the landed files with one file name."""
     src = lines(spark, tables_dir)
     src = src.filter(csv_text.file_name(F.col("file_path")) == name)
-    return with_header(parsed_records(src), src)
+    return with_header(cut_lineage(all_records(src), "csv_records"))
 
 
 def _int(name: str, to: str = "int") -> Column:

@@ -1,40 +1,42 @@
 """Parse CSV files held as text lines into records, distributed by line.
 
 Input rows are ``(file_path, line_no, line)``: one physical line of a file,
-without its line feed. A record may span lines when a quoted field holds a
-newline. Whether a line starts a new record depends on the parity of double
-quotes in all earlier lines of its file, so that parity is a running sum
-within each file, computed block-wise (:mod:`tablewash.functions.scan`) so
-that a file holding a third of all lines still spreads over many tasks.
-Lines are then grouped per record (records are small) and split into fields
-with one regular expression.
+without its line feed, each once. A record may span lines when a quoted field
+holds a newline, so whether a line starts a record depends on all lines before
+it. Each line is therefore read twice, as if it began outside and inside a
+quoted field, and says where it ends in either case. These two answers are
+chained inside blocks of lines, and then from block to block, so that a file
+holding a third of all lines still spreads over many tasks. Lines are then
+grouped per record and split into fields with one regular expression.
 
 Dialect: comma separator; a field starting with a double quote runs to the
 closing quote, ``""`` inside it is one quote, and it may hold commas and
-newlines; one CR at the end of a record is dropped; an empty field is NULL.
+newlines; a quote further on in a field is plain text; one CR at the end of a
+record is dropped; an empty field is NULL. A quoted field that is never closed
+runs to the end of its file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tablewash.functions.scan import DEFAULT_BLOCK, running_total
+from collections.abc import Sequence
 
-# One field per match, each preceded by the separator (a comma is prepended to
-# the record). Possessive quantifiers keep long quoted fields from recursing.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from tablewash.functions.scan import DEFAULT_BLOCK
 
-def quote_count(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+# Possessive quantifiers keep long quoted text from recursing.
+QUOTED = r'"(?:[^"]++|"")*+'
+# One field per match, each preceded by the separator (a comma is prepended to the record).
+FIELD_PATTERN = rf',({QUOTED}(?:"[^,]*+|\z)|[^,]*+)'
+# A line, begun outside quotes, whose last field opens a quote and does not close it.
+OPEN_PATTERN = rf'^(?:(?:{QUOTED}"[^,]*+|(?!")[^,]*+),)*+{QUOTED}\z'
 
 
 def unquote(field: Column) -> Column:
     """A matched field without its surrounding quotes, doubled quotes made single."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, 2, 1 << 30), r'"\z', "")
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.replace(F.regexp_extract(field, f"^({QUOTED})", 1).substr(F.lit(2), F.length(field)), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_replace(field, f'^{QUOTED}"?', ""))).otherwise(field)
 
 
 def split_fields(text: Column, empty_as_null: bool = True) -> Column:
@@ -47,50 +49,76 @@ def drop_trailing_cr(text: Column) -> Column:
     return F.regexp_replace(text, "\r\\z", "")
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Repeated copies of the same (file, line number) count once."""
-    return lines.dropDuplicates(["file_path", "line_no"])
+def _chained(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Carry the quote state through ``parts`` (lines, or blocks of them) in ``order``.
+
+    ``out`` and ``in`` are 1 if a part ends inside quotes after starting outside
+    or inside them. A part that ends alike either way sets the state, the others
+    keep or flip it. See :func:`_inside` for the state that results.
+    """
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.coalesce(F.sum((F.col("out") > F.col("in")).cast("int")).over(before), F.lit(0))
+    return (parts.withColumn("flips", flips)
+            .withColumn("sets", F.when(F.col("out") == F.col("in"), (F.col("out") + F.col("flips")) % 2))
+            .withColumn("set", F.last("sets", ignorenulls=True).over(before)))
+
+
+def _inside(start: Column) -> Column:
+    """1 where a part of :func:`_chained` begins inside quotes, if its group began in state ``start``."""
+    return (F.col("flips") + F.coalesce(F.col("set"), start)) % 2
 
 
 def records(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """One row per record: ``file_path``, ``record_no`` (1-based, the header is 1),
     ``start_line`` and ``text`` (lines joined with LF, one trailing CR dropped)."""
-    base = distinct_lines(lines).select("file_path", "line_no", "line")
-    q = base.withColumn("__q", quote_count(F.col("line")))
-    before = running_total(q, ["file_path"], "line_no", "__before", weight=F.col("__q"),
-                           block=block, inclusive=False, keep_block=True)
-    starts = before.withColumn("__start", (F.col("__before") % 2 == 0).cast("int"))
-    numbered = running_total(starts, ["file_path"], "line_no", "record_no", weight=F.col("__start"), block=block)
+    line, keys = F.col("line"), ["file_path", "block"]
+    quotes = line.contains('"')
+    parts = lines.select("file_path", "line_no", "line", F.floor(F.col("line_no") / block).alias("block"),
+                         (quotes & line.rlike(OPEN_PATTERN)).cast("int").alias("out"),
+                         (~quotes | F.concat(F.lit('"'), line).rlike(OPEN_PATTERN)).cast("int").alias("in"))
+    local = _chained(parts, keys, "line_no")
+    flips, last_set = F.sum((F.col("out") > F.col("in")).cast("int")), F.max_by("sets", F.when(F.col("sets").isNotNull(), F.col("line_no")))
+    blocks = local.groupBy(*keys).agg(
+        ((flips + F.coalesce(last_set, F.lit(0))) % 2).alias("out"), ((flips + F.coalesce(last_set, F.lit(1))) % 2).alias("in"),
+        F.count_if(_inside(F.lit(0)) == 0).alias("starts_out"), F.count_if(_inside(F.lit(1)) == 0).alias("starts_in"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = _chained(blocks, ["file_path"], "block").withColumn("start", _inside(F.lit(0))).select(
+        *keys, "start", F.coalesce(F.sum(F.when(F.col("start") == 0, F.col("starts_out")).otherwise(F.col("starts_in")))
+                                   .over(earlier), F.lit(0)).alias("offset"))
+    so_far = Window.partitionBy(*keys).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = local.join(offsets, keys).withColumn("begins", (_inside(F.col("start")) == 0).cast("int")).withColumn(
+        "record_no", F.col("offset") + F.sum("begins").over(so_far))
     grouped = numbered.groupBy("file_path", "record_no").agg(
-        F.min("line_no").alias("start_line"),
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__parts"))
-    text = F.array_join(F.transform(F.col("__parts"), lambda p: p["line"]), "\n")
+        F.min("line_no").alias("start_line"), F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
+    text = F.array_join(F.transform(F.col("parts"), lambda p: p["line"]), "\n")
     return grouped.select("file_path", "record_no", "start_line", drop_trailing_cr(text).alias("text"))
 
 
 def parse_records(recs: DataFrame) -> DataFrame:
-    """Data records (the header skipped) with ``row_id``, ``n_fields`` and ``fields``."""
-    data = recs.filter(F.col("record_no") > 1)
+    """Records with ``row_id`` (the header is 0), ``n_fields`` and ``fields``."""
     fields = split_fields(F.col("text"))
-    return data.select("file_path", (F.col("record_no") - 1).alias("row_id"),
+    return recs.select("file_path", (F.col("record_no") - 1).alias("row_id"),
                        F.size(fields).cast("int").alias("n_fields"), fields.alias("fields"))
 
 
-def header_fields(lines: DataFrame) -> DataFrame:
-    """Each file's header (its line 1) split into names: ``file_path``, ``header``.
-    Names are kept exactly; an empty name is the empty string."""
-    first = distinct_lines(lines).filter(F.col("line_no") == 1)
-    return first.select("file_path", split_fields(drop_trailing_cr(F.col("line")), empty_as_null=False)
-                        .alias("header"))
+def headers(parsed: DataFrame) -> DataFrame:
+    """Each file's names, from its first record: ``file_path``, ``header``. An empty name is the empty string."""
+    return parsed.where("row_id = 0").select(
+        "file_path", F.transform("fields", lambda f: F.coalesce(f, F.lit(""))).alias("header"))
 
 
-def header_catalog(lines: DataFrame) -> DataFrame:
+def positions(heads: DataFrame) -> DataFrame:
     """One row per header field: ``file_path``, ``position`` (1-based), ``column_name``."""
-    h = header_fields(lines)
-    return h.select("file_path", F.posexplode("header").alias("pos", "column_name")).select(
+    return heads.select("file_path", F.posexplode("header").alias("pos", "column_name")).select(
         "file_path", (F.col("pos") + 1).cast("int").alias("position"), "column_name")
 
 
+def header_catalog(lines: DataFrame) -> DataFrame:
+    """The names on each file's first line, as :func:`positions`."""
+    names = split_fields(drop_trailing_cr(F.col("line")), empty_as_null=False)
+    return positions(lines.where("line_no = 1").select("file_path", names.alias("header")))
+
+
 def file_name(path: Column) -> Column:
     """The last path segment, e.g. ``heart.csv``."""
     return F.element_at(F.split(path, "/"), -1)

@@ -37,10 +37,12 @@ def hourly_counts(calls: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFra
 
 
 def start_counting(spark: SparkSession, source_dir: str, schema, out_dir: str, checkpoint_dir: str,
-                   files_per_batch: int = 1, lateness: str = DEFAULT_LATENESS,
+                   files_per_batch: int | None = 1, lateness: str = DEFAULT_LATENESS,
                    available_now: bool = True) -> StreamingQuery:
-    """Count calls from Parquet files landing in ``source_dir``."""
-    src = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    """Count calls from Parquet files landing in ``source_dir``. Without
+    ``files_per_batch``, a batch takes all files that wait."""
+    reader = spark.readStream.schema(schema)
+    src = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source_dir)
     counts = hourly_counts(src, lateness)
 
     def emit(batch: DataFrame, batch_id: int) -> None:

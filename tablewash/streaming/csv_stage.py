@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewash.plans.csvfiles import parsed_records
+from tablewash.plans.csvfiles import RECORDS_SCHEMA, all_records, kind_headers, load_log, named_fields
 from tablewash.sources import csv_text
 from tablewash.streaming.sinks import write_batch
 
@@ -24,28 +24,23 @@ LINES_SCHEMA = "file_path string, line_no bigint, line string"
 
 
 def start_staging(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                  files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the staging stream over ``landing_dir``; outputs go under ``out_dir``."""
-    src = (spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-           .parquet(landing_dir))
+                  files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
+    """Start the staging stream over ``landing_dir``; outputs go under ``out_dir``.
+    Without ``files_per_batch``, a batch takes all files that wait."""
+    reader = spark.readStream.schema(LINES_SCHEMA)
+    src = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(landing_dir)
 
     def stage(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         records_path = os.path.join(out_dir, "records")
-        write_batch(parsed_records(batch), batch_id, records_path)
+        write_batch(all_records(batch), batch_id, records_path)
         # Later outputs read this batch's written records back instead of parsing again.
-        recs = batch.sparkSession.read.parquet(records_path).filter(F.col("batch_id") == batch_id).drop("batch_id")
-        heads = csv_text.header_fields(batch).withColumn("kind", csv_text.file_name(F.col("file_path")))
-        kinds = heads.groupBy("kind").agg(F.min_by("header", "file_path").alias("header")).collect()
-        keyed = recs.join(heads.select("file_path", "kind"), "file_path")
-        for row in kinds:
-            names = list(row["header"])
-            cols = [F.col("fields")[i].alias(n or f"column_{i + 1}") for i, n in enumerate(names)]
-            table = keyed.filter(F.col("kind") == row["kind"]).select("file_path", "row_id", *cols)
-            write_batch(table, batch_id, kind_path(out_dir, row["kind"]))
-        loaded = recs.groupBy("file_path").agg(F.count(F.lit(1)).alias("affected_rows"))
-        write_batch(loaded.select(F.current_date().alias("cleaning_date"), F.lit("stage csv file").alias("operation"),
-                                  "affected_rows", F.concat(F.lit("loaded "), F.col("file_path")).alias("notes")),
-                    batch_id, os.path.join(out_dir, "audit_log"))
+        recs = batch.sparkSession.read.schema(RECORDS_SCHEMA).parquet(f"{records_path}/batch_id={batch_id}")
+        for kind, header in kind_headers(recs).items():
+            rows = recs.where((csv_text.file_name(F.col("file_path")) == kind) & (F.col("row_id") > 0))
+            write_batch(rows.select("file_path", "row_id", *named_fields(header)), batch_id, kind_path(out_dir, kind))
+        write_batch(load_log(recs), batch_id, os.path.join(out_dir, "audit_log"))
 
     writer = src.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -53,8 +48,9 @@ def start_staging(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
 
 
 def staged_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All records staged so far: ``file_path, row_id, n_fields, fields``."""
-    return spark.read.parquet(os.path.join(out_dir, "records")).select("file_path", "row_id", "n_fields", "fields")
+    """All data records staged so far: ``file_path, row_id, n_fields, fields``."""
+    return spark.read.schema(f"{RECORDS_SCHEMA}, batch_id bigint").parquet(os.path.join(out_dir, "records")) \
+        .where("row_id > 0").drop("batch_id")
 
 
 def kind_path(out_dir: str, kind: str) -> str:
