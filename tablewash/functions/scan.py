@@ -10,7 +10,7 @@ row), and the final position is the in-block running value plus the offset.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,14 +18,6 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK = 1 << 20
 
 
-def _eq_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 GROUP_KEY = "__gk"
 BLOCK = "__blk"
 
@@ -97,3 +89,21 @@ def average_ranks(counts: DataFrame, keys: Sequence[str], value: str, count_col:
     upto = Window.partitionBy(*keys, "__bkt").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     cum = F.col("__off") + F.sum(count_col).over(upto)
     return joined.withColumn(out, cum - (F.col(count_col) - 1) / 2.0).drop("__bkt", "__off")
+
+
+def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group of ``keys`` (NULL a group of its own), one column for each of ``probs``.
+
+    Only the ranks of distinct values are computed, range by range, so no task
+    holds a whole group's values. Groups without a value get no row.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(F.struct(*keys).alias("key"), value).agg(F.count("*").alias("copies"))
+    sizes = counts.groupBy("key").agg(F.sum("copies").alias("size"))
+    last = F.col("rank") + (F.col("copies") - 1) / 2
+    ranked = average_ranks(counts, ["key"], value, "copies", "rank").join(sizes, "key")
+    place = {n: (F.col("size") - 1) * F.lit(p) + 1 for n, p in probs.items()}
+    # A value covers the places up to its last one; the first value to reach a place is the one found there.
+    at = [F.min(F.when(last >= side(place[n]), F.col(value))).alias(f"{n}_{side.__name__}") for n in probs for side in (F.floor, F.ceil)]
+    found = ranked.groupBy("key", "size").agg(*at)
+    return found.select("key.*", *[(F.col(f"{n}_floor") + (F.col(f"{n}_ceil") - F.col(f"{n}_floor")) * (place[n] - F.floor(place[n]))).alias(n)
+                                   for n in probs])

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewash.session import cut_lineage
+from tablewash.session import cut_lineage, run_dir
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("id", T.IntegerType(), False),
@@ -112,9 +112,10 @@ class CleaningRun:
         changed = None
         for c in cols:
             new, old = F.col(c), F.col(f"__pre_{c}")
-            if out.schema[c].dataType != out.schema[f"__pre_{c}"].dataType:
-                new, old = new.cast("string"), old.cast("string")
             e = ~new.eqNullSafe(old)
+            if out.schema[c].dataType != out.schema[f"__pre_{c}"].dataType:
+                # Text that only became the number it spells is unchanged.
+                e = ~new.eqNullSafe(old.try_cast(out.schema[c].dataType)) | (new.isNull() & old.isNotNull())
             changed = e if changed is None else (changed | e)
         return out.withColumn(flag, changed).drop(*[f"__pre_{c}" for c in cols])
 
@@ -227,10 +228,11 @@ def next_log_id(spark: SparkSession, path: str) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def changed_rows(cols: Iterable[str], old_prefix: str = "__old_") -> Column:
-    """True where any of ``cols`` differs from its saved old value, NULL-safe."""
-    expr = None
-    for c in cols:
-        e = ~F.col(c).eqNullSafe(F.col(old_prefix + c))
-        expr = e if expr is None else (expr | e)
-    return expr
+def logged_result(run: CleaningRun, name: str) -> DataFrame:
+    """Write the run's table, append its step counts to an audit table beside it,
+    and continue from the written table."""
+    spark = run.df.sparkSession
+    out = run_dir(spark, name)
+    run.finish().write.mode("errorifexists").parquet(f"{out}/data")
+    append_log(run.log(spark), f"{out}/audit_log")
+    return spark.read.parquet(f"{out}/data")

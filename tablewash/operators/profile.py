@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions import text as T
-from tablewash.functions.scan import average_ranks
+from tablewash.functions.scan import average_ranks, quantiles
 
 # Sub-partitions per column for the first round of top-k selection.
 TOPK_SPREAD = 64
@@ -103,11 +103,10 @@ def profile_describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     stats = long.groupBy("column_name", "position").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("q"), F.max("value").alias("max"))
-    return stats.select("column_name", "count", "mean",
-                        F.when(F.col("count") > 1, F.col("std")).alias("std"), "min",
-                        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"),
-                        "max")
+        F.max("value").alias("max"))
+    quartiles = quantiles(long, ["column_name"], "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return stats.join(quartiles, "column_name").select(
+        "column_name", "count", "mean", F.when(F.col("count") > 1, F.col("std")).alias("std"), "min", "p25", "p50", "p75", "max")
 
 
 def profile_zeros(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -228,21 +227,26 @@ def pearson(x: Column, y: Column) -> Column:
     return _pearson(x, y)
 
 
-def _pairs_long(df: DataFrame, cols: Sequence[str], value) -> DataFrame:
-    """One row per input row and column pair where both values are present.
+def _pair_indexes(n: int) -> tuple[Column, Column]:
+    """Positions of the first and second column of each unordered pair of ``n`` columns."""
+    pairs = [(i, j) for i in range(n) for j in range(i + 1, n)]
+    return F.array(*[F.lit(i) for i, _ in pairs]), F.array(*[F.lit(j) for _, j in pairs])
+
+
+def _pairs_long(df: DataFrame, cols: Sequence[str], value, keys: Sequence[Column] = ()) -> DataFrame:
+    """One row per input row and column pair where both values are present, after ``keys``.
 
     The row's values form one array; literal arrays of pair indexes are mapped
     to values with ``transform`` and zipped, so generated code stays small
     however wide the table is.
     """
-    parsed = df.select(F.array(*[value(c) for c in cols]).alias("__vals"))
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    a = F.array(*[F.lit(i) for i, _ in pairs])
-    b = F.array(*[F.lit(j) for _, j in pairs])
+    parsed = df.select(*keys, F.array(*[value(c) for c in cols]).alias("__vals"))
+    a, b = _pair_indexes(len(cols))
     zipped = F.arrays_zip(a.alias("a"), b.alias("b"),
                           F.transform(a, lambda k: F.col("__vals")[k]).alias("x"),
                           F.transform(b, lambda k: F.col("__vals")[k]).alias("y"))
-    return parsed.select(F.inline(zipped)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    kept = [c for c in parsed.columns if c != "__vals"]
+    return parsed.select(*kept, F.inline(zipped)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
 def _every_pair(stats: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -252,13 +256,6 @@ def _every_pair(stats: DataFrame, cols: Sequence[str]) -> DataFrame:
     return named.join(stats, ["a", "b"], "left").fillna(0, ["n"])
 
 
-def _average_ranks(long: DataFrame, side: str) -> DataFrame:
-    """Average rank (ties share the mean rank) of each distinct value per pair."""
-    counts = long.groupBy("a", "b", side).agg(F.count(F.lit(1)).alias("__n"))
-    ranked = average_ranks(counts, ["a", "b"], side, "__n", f"r{side}")
-    return ranked.select("a", "b", side, f"r{side}")
-
-
 def pearson_by_sums(df: DataFrame, cols: Sequence[str], value=None) -> DataFrame:
     """Pearson correlation of every unordered pair over rows where both are
     present, from one pass of per-pair sums: the rows are never multiplied by
@@ -279,21 +276,44 @@ def pearson_by_sums(df: DataFrame, cols: Sequence[str], value=None) -> DataFrame
     return one.select(F.inline(F.array(*items)))
 
 
-def profile_correlations(df: DataFrame, cols: Sequence[str], value=None) -> DataFrame:
-    """Pearson and Spearman correlation for every unordered pair of ``cols`` over
-    rows where both are present; Spearman uses average ranks within those rows.
-
-    Ranks depend on which rows each pair keeps, so this works on one row per
-    input row and pair; for Pearson alone, :func:`pearson_by_sums` avoids that.
+def _spearman(long: DataFrame) -> DataFrame:
+    """``spearman`` per (segment, a, b): the correlation of average ranks, from counts of equal (x, y)."""
+    keys = ["segment", "a", "b"]
+    cells = long.groupBy(*keys, "x", "y").agg(F.count("*").alias("c"))
+    for side in ("x", "y"):
+        counts = cells.groupBy(*keys, side).agg(F.sum("c").alias("copies"))
+        cells = cells.join(average_ranks(counts, keys, side, "copies", f"r{side}").drop("copies"), [*keys, side])
+    n, c, rx, ry = F.sum("c"), F.col("c"), F.col("rx"), F.col("ry")
+    # Ranks from 1 to n have the mean (n + 1) / 2, ties or not.
+    apart = n * (n + 1.0) * (n + 1.0) / 4
+    spread = F.sqrt(F.sum(c * rx * rx) - apart) * F.sqrt(F.sum(c * ry * ry) - apart)
+    r = F.when((F.min(rx) < F.max(rx)) & (F.min(ry) < F.max(ry)), F.try_divide(F.sum(c * rx * ry) - apart, spread))
+    return cells.groupBy(*keys).agg(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("spearman"))
+
+
+def segment_profile(df: DataFrame, cols: Sequence[str], segment: Column, value=None) -> DataFrame:
+    """Pearson and Spearman correlation of every unordered pair of ``cols`` within each ``segment``.
+
+    Both use the segment's rows where both values are present; ``n`` counts
+    them, and every pair of every segment has a row, even where ``n`` is 0.
+    Rows become counts of equal values before anything is joined. For Pearson
+    alone, :func:`pearson_by_sums` needs no row per input row and pair.
     """
     value = value or (lambda c: T.parse_double(F.col(f"`{c}`").cast("string")))
-    long = _pairs_long(df, cols, value)
-    ranked = (long.join(_average_ranks(long, "x"), ["a", "b", "x"])
-                  .join(_average_ranks(long, "y"), ["a", "b", "y"]))
-    stats = ranked.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"),
-                                         _pearson(F.col("x"), F.col("y")).alias("pearson"),
-                                         _pearson(F.col("rx"), F.col("ry")).alias("spearman"))
-    return _every_pair(stats, cols).select("column_a", "column_b", "n", "pearson", "spearman")
+    # In a struct, a NULL segment equals itself.
+    key = F.struct(segment.alias("segment")).alias("segment")
+    long, keys = _pairs_long(df, cols, value, [key]), ["segment", "a", "b"]
+    stats = long.groupBy(*keys).agg(F.count("*").alias("n"), _pearson(F.col("x"), F.col("y")).alias("pearson"))
+    a, b = _pair_indexes(len(cols))
+    every = df.select(key).distinct().select("segment", F.inline(F.arrays_zip(a.alias("a"), b.alias("b"))))
+    names = F.array(*[F.lit(c) for c in cols])
+    return every.join(stats, keys, "left").join(_spearman(long), keys, "left").fillna(0, ["n"]).select(
+        "segment.segment", names[F.col("a")].alias("column_a"), names[F.col("b")].alias("column_b"), "n", "pearson", "spearman")
+
+
+def profile_correlations(df: DataFrame, cols: Sequence[str], value=None) -> DataFrame:
+    """:func:`segment_profile` of the whole table as one segment."""
+    return segment_profile(df, cols, F.lit(0), value).drop("segment")
 
 
 def profile_associations(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions import text as T
+from tablewash.functions.joins import join_totals
+from tablewash.functions.scan import quantiles
 from tablewash.functions.times import parse_iso_ntz
 from tablewash.operators import dedup, profile
 from tablewash.sources.tables import read_table
@@ -84,6 +86,24 @@ def latest_app_snapshot_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return typed_apps(latest_app_snapshot(apps(spark, tables_dir)))
 
 
+def category_report(df: DataFrame) -> DataFrame:
+    """Per app category: apps, advertising and purchase shares, mean rating and quartiles of installs, each app once."""
+    latest = latest_app_snapshot(df.select("id", "App_Id", "Scraped_Time", "Category", "Ad_Supported", "In_App_Purchases",
+                                           "Rating", "Maximum_Installs")).withColumnRenamed("Category", "category")
+    flag = {c: F.when(F.lower(c) == "true", 1.0).when(F.lower(c) == "false", 0.0) for c in ("Ad_Supported", "In_App_Purchases")}
+    figures = latest.groupBy("category").agg(
+        F.count("*").alias("apps"), F.avg(flag["Ad_Supported"]).alias("ad_supported_share"),
+        F.avg(flag["In_App_Purchases"]).alias("in_app_purchases_share"), F.avg(T.parse_double("Rating")).alias("mean_rating"))
+    spread = quantiles(latest.select("category", T.parse_double("Maximum_Installs").alias("installs")), ["category"], "installs",
+                       {"installs_q1": 0.25, "installs_median": 0.5, "installs_q3": 0.75})
+    return join_totals(figures, spread, ["category"], "left")
+
+
+def app_category_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """App categories compared on advertising, purchases, ratings and the spread of installs."""
+    return category_report(apps(spark, tables_dir))
+
+
 def profile_info_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count, stored type and non-NULL count of every app column."""
     return profile.profile_info(apps(spark, tables_dir))
@@ -166,3 +186,16 @@ select id from (
 """
 
 LATEST_APP_SNAPSHOT_SQL = (f"select * from ({TYPED_APPS_SQL}) typed where id in ({LATEST_APP_SNAPSHOT_IDS_SQL})")
+
+APP_CATEGORY_REPORT_SQL = f"""
+with ranked as (select *, row_number() over (partition by App_Id order by
+  try_strptime(Scraped_Time, '%Y-%m-%d %H:%M:%S') desc nulls last, id desc) as r from apps),
+once as (select *, case when regexp_matches(trim(Maximum_Installs), {_DEC}) then try_cast(trim(Maximum_Installs) as double) end as i
+  from ranked where r = 1 or App_Id is null)
+select Category as category, count(*) as apps,
+  avg(case lower(Ad_Supported) when 'true' then 1.0 when 'false' then 0.0 end) as ad_supported_share,
+  avg(case lower(In_App_Purchases) when 'true' then 1.0 when 'false' then 0.0 end) as in_app_purchases_share,
+  avg(case when regexp_matches(trim(Rating), {_DEC}) then try_cast(trim(Rating) as double) end) as mean_rating,
+  quantile_cont(i, 0.25) as installs_q1, quantile_cont(i, 0.5) as installs_median, quantile_cont(i, 0.75) as installs_q3
+from once group by 1
+"""

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions import text as T
-from tablewash.functions.times import parse_iso_hour_ntz
-from tablewash.operators import profile
+from tablewash.functions.times import parse_iso_hour_ntz, parse_iso_ntz
+from tablewash.operators import dedup, profile
+from tablewash.operators.audit import CleaningRun, logged_result
 from tablewash.session import run_dir
 from tablewash.sources.tables import read_table
 
@@ -25,23 +26,59 @@ def call_category(title: str | Column = "title") -> Column:
     return F.when(F.instr(t, ": ") > 0, F.substring_index(t, ": ", 1)).otherwise(t)
 
 
-def split_title_desc(df: DataFrame) -> DataFrame:
+def title_desc_parts() -> dict[str, Column]:
     """Category and reason from the title; the station field from the description."""
     t = F.col("title")
-    has_colon = F.instr(t, ":") > 0
     rest = F.trim(F.substring(t, F.instr(t, ":") + 1, 1 << 30))
-    fields = F.split(F.col("desc"), ";")
-    station = F.try_element_at(F.filter(fields, lambda f: F.trim(f).startswith("Station ")), F.lit(1))
-    return df.select(
-        "id",
-        F.trim(F.substring_index(t, ":", 1)).alias("category"),
-        F.when(has_colon, F.regexp_replace(rest, r" *-\z", "")).alias("reason"),
-        F.trim(station).alias("station"))
+    station = F.try_element_at(F.filter(F.split("desc", ";"), lambda f: F.trim(f).startswith("Station ")), F.lit(1))
+    return {"category": F.trim(F.substring_index(t, ":", 1)),
+            "reason": F.when(F.instr(t, ":") > 0, F.regexp_replace(rest, r" *-\z", "")),
+            "station": F.trim(station)}
 
 
 def call_desc_station_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category and reason from each call's title, and the station from its description."""
-    return split_title_desc(calls(spark, tables_dir).select("id", "title", "desc"))
+    return calls(spark, tables_dir).select("id", *[c.alias(n) for n, c in title_desc_parts().items()])
+
+
+def fill_places_from_desc(df: DataFrame) -> DataFrame:
+    """A missing address or township from the first or second field of a description whose third field is a station."""
+    fields = F.transform(F.split("desc", ";"), lambda f: F.trim(f))
+    whole = F.get(fields, F.lit(2)).startswith("Station ")
+    return df.withColumns({c: F.coalesce(F.col(c), F.when(whole, F.nullif(F.get(fields, F.lit(i)), F.lit(""))))
+                           for i, c in enumerate(("addr", "twp"))})
+
+
+def emergency_calls_cleaning_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean, type and store the calls, with the rows changed by each step in an audit log beside them."""
+    run = CleaningRun(calls(spark, tables_dir))
+    run.delete("remove repeated calls", dedup.dedup_rows, "equal in every column but id")
+    run.update("fill address and township", fill_places_from_desc, ["addr", "twp"], "from the description")
+    run.note("split title and description, type columns", lambda df: df.select(
+        "id", parse_iso_ntz("timeStamp").alias("called_at"), *[c.alias(n) for n, c in title_desc_parts().items()],
+        "addr", "twp", "zip", T.parse_double("lat").alias("lat"), T.parse_double("lng").alias("lng")))
+    return logged_result(run, "emergency_calls")
+
+
+def call_types_by_township(df: DataFrame) -> DataFrame:
+    """Calls per township and category, and how their share there compares with the whole area.
+
+    The result holds every township with every category. Both lists come from
+    the grouped counts, never from single calls.
+    """
+    known = df.where("twp IS NOT NULL AND title IS NOT NULL")
+    cells = known.groupBy("twp", F.trim(F.substring_index("title", ":", 1)).alias("category")).agg(F.count("*").alias("calls"))
+    towns = cells.groupBy("twp").agg(F.sum("calls").alias("in_town"))
+    categories = cells.groupBy("category").agg(F.sum("calls").alias("in_category"))
+    every = towns.crossJoin(categories).crossJoin(cells.agg(F.sum("calls").alias("in_all")))
+    share, area = F.col("calls") / F.col("in_town"), F.col("in_category") / F.col("in_all")
+    return every.join(cells, ["twp", "category"], "left").fillna(0, ["calls"]).select(
+        "twp", "category", "calls", share.alias("township_share"), area.alias("area_share"), (share / area).alias("lift"))
+
+
+def call_types_by_township_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which call categories a township has more or less of than the whole area."""
+    return call_types_by_township(calls(spark, tables_dir))
 
 
 def count_by_place_hour(df: DataFrame) -> DataFrame:
@@ -58,18 +95,9 @@ def calls_by_place_hour_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return count_by_place_hour(calls(spark, tables_dir))
 
 
-def dedup_repeated_calls(df: DataFrame) -> DataFrame:
-    """Calls that repeat another in every column but ``id`` count once: the
-    lowest id of each repeat group stays. The survivors come from a partial
-    aggregate and an id semi-join, so a large group of copies stays cheap."""
-    others = [c for c in df.columns if c != "id"]
-    first = df.groupBy(*others).agg(F.min("id").alias("id")).select("id")
-    return df.join(first, "id", "left_semi")
-
-
 def dedup_repeated_calls_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The calls without rows that repeat another call in every column but id."""
-    return dedup_repeated_calls(calls(spark, tables_dir))
+    return dedup.dedup_rows(calls(spark, tables_dir))
 
 
 def profile_distinct_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,3 +190,21 @@ DEDUP_REPEATED_CALLS_SQL = """
 select * from emergency_calls where id in (
   select min(id) from emergency_calls group by lat, lng, "desc", zip, title, "timeStamp", twp, addr, e)
 """
+
+EMERGENCY_CALLS_CLEANING_SQL = rf"""
+with once as ({DEDUP_REPEATED_CALLS_SQL}),
+fields as (select *, list_transform(string_split("desc", ';'), lambda x: trim(x)) as f from once),
+places as (select *, coalesce(starts_with(f[3], 'Station '), false) as whole from fields)
+select p.id, try_strptime("timeStamp", '%Y-%m-%d %H:%M:%S') as called_at, s.category, s.reason, s.station,
+  coalesce(addr, case when whole then nullif(f[1], '') end) as addr,
+  coalesce(twp, case when whole then nullif(f[2], '') end) as twp, zip, try_cast(lat as double) as lat, try_cast(lng as double) as lng
+from places p join ({CALL_DESC_STATION_SQL}) s using (id)
+"""
+
+CALL_TYPES_BY_TOWNSHIP_SQL = """
+with k as (select twp, trim(split_part(title, ':', 1)) as category from emergency_calls where twp is not null and title is not null),
+t as (select twp, count(*) as n from k group by 1), c as (select category, count(*) as n from k group by 1)
+select t.twp, c.category, count(k.twp) as calls, count(k.twp) / t.n as township_share, c.n / (select count(*) from k) as area_share,
+  (count(k.twp) / t.n) / (c.n / (select count(*) from k)) as lift
+from t cross join c left join k on k.twp = t.twp and k.category = c.category group by t.twp, c.category, t.n, c.n
+"""

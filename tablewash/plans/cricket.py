@@ -38,6 +38,34 @@ def innings_totals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return innings_totals(read_table(spark, tables_dir, "deliveries"), read_table(spark, tables_dir, "matches"))
 
 
+def batting_season_stats(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Runs, balls faced, boundaries, dismissals, strike rate and average per season and batter.
+
+    Repeated deliveries count once. A delivery counts for its batter and for
+    the player dismissed, who may be at the other end. Players who never batted
+    in a season get no row.
+    """
+    runs = F.coalesce(T.parse_long("batsman_runs"), F.lit(0))
+    seasons = matches.select(F.col("id").alias("match_id"), "season")
+    balls = deliveries.drop("id").distinct().withColumn("match_id", T.parse_long("match_id")).join(seasons, "match_id", "left")
+    out = F.when(~F.col("dismissal_kind").eqNullSafe("retired hurt"), F.col("player_dismissed"))
+    faced = ~F.col("extras_type").eqNullSafe("wides")
+    roles = F.array(
+        F.struct(F.col("batter"), F.lit(1).alias("batted"), runs.alias("runs"), faced.cast("int").alias("faced"), F.lit(0).alias("out")),
+        F.struct(out.alias("batter"), F.lit(0).alias("batted"), F.lit(0).cast("bigint").alias("runs"), F.lit(0).alias("faced"), F.lit(1).alias("out")))
+    totals = balls.select("season", F.inline(roles)).where("batter IS NOT NULL").groupBy("season", "batter").agg(
+        F.sum("batted").alias("batted"), F.sum("runs").alias("runs"), F.sum("faced").alias("balls_faced"),
+        F.count_if(F.col("runs") == 4).alias("fours"), F.count_if(F.col("runs") == 6).alias("sixes"), F.sum("out").alias("dismissals"))
+    return totals.where("batted > 0").drop("batted").withColumns({
+        "strike_rate": F.try_divide(F.col("runs") * 100.0, "balls_faced"),
+        "average": F.try_divide(F.col("runs").cast("double"), "dismissals")})
+
+
+def batting_season_stats_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every batter's runs, strike rate and average per season."""
+    return batting_season_stats(read_table(spark, tables_dir, "deliveries"), read_table(spark, tables_dir, "matches"))
+
+
 def profile_missing_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values per column of the match table."""
     return profile.profile_missing(read_table(spark, tables_dir, "matches"))
@@ -88,3 +116,15 @@ PROFILE_ZEROS_SQL = "select column_name, zeros, zeros::double / n as zero_share
     f"count(*) filter (where regexp_matches(trim(\"{c}\"::varchar), {_DEC}) "
     f"and try_cast(trim(\"{c}\"::varchar) as double) = 0) as zeros from deliveries"
     for c in _DELIVERY_COLUMNS) + "\n) where nn > 0 and bad = 0"
+
+BATTING_SEASON_STATS_SQL = f"""
+with balls as (
+  select d.*, m.season, coalesce({_INTV.format(c="batsman_runs")}, 0) as r
+  from (select distinct * exclude (id) from deliveries) d left join matches m on m.id = {_INTV.format(c="match_id")}),
+outs as (select season, player_dismissed as batter, count(*) as n from balls
+  where player_dismissed is not null and dismissal_kind is distinct from 'retired hurt' group by 1, 2),
+bats as (select season, batter, sum(r)::bigint as runs, count(*) filter (extras_type is distinct from 'wides') as balls_faced,
+    count(*) filter (r = 4) as fours, count(*) filter (r = 6) as sixes from balls where batter is not null group by 1, 2)
+select b.*, coalesce(o.n, 0) as dismissals, 100.0 * runs / nullif(balls_faced, 0) as strike_rate, runs / o.n as average
+from bats b left join outs o on o.batter = b.batter and o.season is not distinct from b.season
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions import text as T
 from tablewash.operators import profile
+from tablewash.plans.csvfiles import field, records_of
 from tablewash.sources.tables import read_table
 
 # Columns that hold labels rather than indicator values.
@@ -47,6 +48,24 @@ def segment_correlations_query(spark: SparkSession, tables_dir: str) -> DataFram
     return segment_correlations(freedom(spark, tables_dir), "region", "hf_score", ["pf_score", "ef_score"])
 
 
+# Numeric heart-study measures, and those in which 0 stands for a missing value.
+HEART_MEASURES = ("Age", "RestingBP", "Cholesterol", "FastingBS", "MaxHR", "Oldpeak", "HeartDisease")
+HEART_ZERO_MISSING = ("RestingBP", "Cholesterol")
+
+
+def profile_by_segment_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlations of all numeric pairs: freedom indicators by region, heart-study measures by sex."""
+    scores, heart = freedom(spark, tables_dir), records_of(spark, tables_dir, "heart.csv")
+    heart = heart.select(field("Sex").alias("Sex"), *[field(c).alias(c) for c in HEART_MEASURES])
+
+    def measure(c: str) -> Column:
+        return F.nullif(indicator(c), F.lit(0.0)) if c in HEART_ZERO_MISSING else indicator(c)
+
+    by_region = profile.segment_profile(scores, [c for c in scores.columns if c not in LABEL_COLUMNS], T.null_blank("region"), indicator)
+    by_sex = profile.segment_profile(heart, HEART_MEASURES, F.col("Sex"), measure)
+    return by_region.select(F.lit("freedom_scores").alias("source"), "*").unionByName(by_sex.select(F.lit("heart").alias("source"), "*"))
+
+
 def family_of(name: str) -> str:
     """A column's family: its name before the first '_', or 'other'."""
     return name.split("_", 1)[0] if "_" in name else "other"

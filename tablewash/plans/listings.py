@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from tablewash.functions import text as T
 from tablewash.operators import clean, dedup, impute
-from tablewash.operators.audit import CleaningRun, append_log, next_log_id
-from tablewash.session import run_dir
+from tablewash.operators.audit import CleaningRun, logged_result
+from tablewash.functions.joins import join_totals
+from tablewash.operators.graph import connected_components
+from tablewash.session import cut_lineage, run_dir
+from tablewash.sources import csv_io
 from tablewash.sources.tables import read_table
 
 # Integer columns of the staged listings, narrowed from integer text.
@@ -57,17 +60,6 @@ def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "listings_raw")
 
 
-def logged_result(run: CleaningRun, name: str) -> DataFrame:
-    """Write the run's table, append its step counts to an audit table beside it,
-    and continue from the written table."""
-    spark = run.df.sparkSession
-    out = run_dir(spark, name)
-    run.finish().write.mode("errorifexists").parquet(f"{out}/data")
-    log_path = f"{out}/audit_log"
-    append_log(run.log(spark, next_log_id(spark, log_path)), log_path)
-    return spark.read.parquet(f"{out}/data")
-
-
 def coordinate(c: str) -> Column:
     """A coordinate as an exact decimal, so means do not depend on summation order."""
     return T.parse_decimal(c, 20, 10)
@@ -264,6 +256,71 @@ def composite_duplicate_rows_query(spark: SparkSession, tables_dir: str) -> Data
     return dedup.composite_duplicate_rows(df, composite_keys(), "id").select("id", "dup_rank")
 
 
+# Listings whose coordinates differ by at most this many degrees (about 11 metres) may be the same place.
+NEAR_DEGREES = "0.0001"
+
+
+def near_places(places: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between ids of equal ``key`` with ``lat`` and ``long`` each at most ``NEAR_DEGREES`` apart.
+
+    Places lie in cells as wide as that distance, so all places of a cell are
+    linked: each gets one link, to the lowest id there. Only places in touching
+    cells are compared with each other.
+    """
+    width = F.lit(NEAR_DEGREES).cast("decimal(10,4)")
+    celled = places.withColumns({"x": F.floor(F.col("lat") / width), "y": F.floor(F.col("long") / width)})
+    lowest = celled.groupBy("key", "x", "y").agg(F.min("id").alias("b"))
+    within = join_totals(celled, lowest, ["key", "x", "y"]).select(F.col("id").alias("a"), "b")
+    # Half of the touching cells suffice, since each pair of cells is met from one side.
+    steps = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in ((0, 1), (1, -1), (1, 0), (1, 1))])
+    moved = celled.select("key", "id", "lat", "long", "x", "y", F.inline(steps)).select(
+        "key", (F.col("x") + F.col("i")).alias("x"), (F.col("y") + F.col("j")).alias("y"),
+        F.col("id").alias("a"), F.col("lat").alias("lat_a"), F.col("long").alias("long_a"))
+    near = (F.abs(F.col("lat") - F.col("lat_a")) <= width) & (F.abs(F.col("long") - F.col("long_a")) <= width)
+    across = moved.join(celled, ["key", "x", "y"]).where(near).select("a", F.col("id").alias("b"))
+    return within.unionByName(across)
+
+
+def duplicate_clusters(df: DataFrame) -> DataFrame:
+    """Listings linked, directly or through others, by equal names and price and near coordinates.
+
+    Names compare without case and outer spaces. Returns ``id``, ``cluster_id``
+    (the lowest id in the cluster) and ``cluster_size`` for clusters of two or
+    more. Listings equal in all of these are first taken together, so that a
+    large group of copies is one place.
+    """
+    key = F.struct(F.lower(F.trim("airbnb_name")).alias("name"), F.lower(F.trim("host_name")).alias("host"), "price_usd")
+    full = money(df.select("id", "airbnb_name", "host_name", "price", "service_fee", coordinate("geo_lat").alias("lat"),
+                           coordinate("geo_long").alias("long"))).dropna().select("id", key.alias("key"), "lat", "long")
+    places = cut_lineage(full.groupBy("key", "lat", "long").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "places")
+    component = connected_components(near_places(places.drop("copies")))
+    clusters = places.join(component.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "cluster_id", F.coalesce("component", "id"))
+    sizes = clusters.groupBy("cluster_id").agg(F.sum("copies").alias("cluster_size")).where("cluster_size > 1")
+    known = join_totals(clusters, sizes, ["cluster_id"]).select("key", "lat", "long", "cluster_id", "cluster_size")
+    return join_totals(full, known, ["key", "lat", "long"]).select("id", "cluster_id", "cluster_size")
+
+
+def listing_duplicate_clusters_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-copy listings, found on either side of a coordinate rounding line, too."""
+    return duplicate_clusters(listings(spark, tables_dir))
+
+
+def priced_export(df: DataFrame) -> DataFrame:
+    """Typed listings with a price or fee, names and rules safe for CSV, review years capped, without the licence."""
+    df = clean.fill_by_ratio(typed(df), "price_usd", "service_fee_usd", PRICE_FEE_RATIO)
+    df = clean.sanitize_text(clean.drop_incomplete(df, ["price_usd", "service_fee_usd"]), ["airbnb_name", "house_rules"])
+    return clean.cap_year(df, "last_review", REVIEW_YEAR_CAP).select(*[c for c in TYPED_COLUMNS if c != "license"])
+
+
+def read_listings_export_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export priced listings as CSV, read the export back with declared types and store what was read."""
+    out, rows = run_dir(spark, "listings_export"), priced_export(listings(spark, tables_dir))
+    csv_io.write_csv(rows, f"{out}/csv")
+    csv_io.write_extract(csv_io.read_typed_csv(spark, f"{out}/csv", rows.schema), f"{out}/extract")
+    return spark.read.parquet(f"{out}/extract")
+
+
 def recount_host_listings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the stale per-host listing count with the true count."""
     df = listings(spark, tables_dir).select("id", "hostid", "calculated_host_listings_count")

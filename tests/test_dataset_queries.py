@@ -38,6 +38,11 @@ CASES = [
     (salaries.salary_iqr_outliers_query, salaries.SALARY_IQR_OUTLIERS_SQL),
     (cases.ratio_sum_check_query, cases.RATIO_SUM_CHECK_SQL),
     (prices.rows_summing_other_rows_query, prices.ROWS_SUMMING_OTHER_ROWS_SQL),
+    (prices.regional_prices_job_query, prices.REGIONAL_PRICES_JOB_SQL),
+    (calls.emergency_calls_cleaning_job_query, calls.EMERGENCY_CALLS_CLEANING_SQL),
+    (calls.call_types_by_township_query, calls.CALL_TYPES_BY_TOWNSHIP_SQL),
+    (apps.app_category_report_query, apps.APP_CATEGORY_REPORT_SQL),
+    (cricket.batting_season_stats_query, cricket.BATTING_SEASON_STATS_SQL),
     (freedom.segment_correlations_query, freedom.SEGMENT_CORRELATIONS_SQL),
 ]
 
