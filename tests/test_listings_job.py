@@ -28,7 +28,43 @@ def test_log_has_one_row_per_step_and_reconciles(spark, sf001, job):
     ready = spark.read.parquet(job["extract"]).count()
     deleted = sum(r.affected_rows for r in log if r.operation.startswith(("deduplicate", "delete", "composite")))
     assert raw - deleted == ready
-    assert log[-1].affected_rows == ready
+
+
+# Made-up listings: what each differs in from a clean one.
+FLAWS = {
+    1: {"calculated_host_listings_count": "3"},
+    2: {"price": "$1,060 ", "service_fee": "$212 "},
+    3: {"airbnb_id": 1},
+    4: dict.fromkeys(["host_identity_verified", "host_name", "airbnb_name", "instant_bookable", "cancellation_policy", "house_rules"]),
+    5: {"neighbourhood_group": "northgat", "minimum_nights": "-3", "availability_365": "-5", "number_of_reviews": None,
+        "reviews_per_month": None, "last_review": None},
+    6: {"neighbourhood_group": None, "country": None, "availability_365": "400", "minimum_nights": None, "price": None,
+        "house_rules": "#NAME?", "construction_year": None},
+    7: {"neighbourhood": None, "service_fee": None, "last_review": "2/3/2030", "license": "\r"},
+    8: {"host_identity_verified": "unconfirmed", "geo_lat": None},
+    9: {"geo_lat": None, "airbnb_name": 'Big, "new"', "house_rules": "No pets, no noise"},
+    10: {"airbnb_name": "Loft 1", "geo_lat": "40.01000"},
+}
+
+
+def test_log_counts_the_rows_each_step_changed(spark, sf001, tmp_path):
+    clean = dict(
+        hostid=5, host_identity_verified="verified", host_name="Ann", neighbourhood_group="Northgate", neighbourhood="Elm",
+        geo_long="-73.10000", country="United States", country_code="US", instant_bookable="TRUE", cancellation_policy="strict",
+        room_type="Private room", construction_year="2010", price="$100 ", service_fee="$20 ", minimum_nights="2",
+        number_of_reviews="3", last_review="2/3/2021", reviews_per_month="0.50", review_rate_number="4",
+        calculated_host_listings_count="7", availability_365="100", house_rules="No pets", license=None)
+    rows = [clean | {"id": i, "airbnb_id": i, "airbnb_name": f"Loft {i}", "geo_lat": f"40.{i:02}000"} | flaw for i, flaw in FLAWS.items()]
+    schema = L.listings(spark, sf001).schema
+    spark.createDataFrame([tuple(r[c] for c in schema.names) for r in rows], schema).write.parquet(str(tmp_path / "listings_raw.parquet"))
+    spark.read.parquet(os.path.join(sf001, "country_codes.parquet")).write.parquet(str(tmp_path / "country_codes.parquet"))
+    paths = J.run_cleaning_job(spark, str(tmp_path), str(tmp_path / "out"))
+    log = {r.operation: r.affected_rows for r in spark.read.parquet(paths["audit_log"]).collect()}
+    # Steps that change one of the rows above are left out here.
+    others = {
+        "country and code from borough": 0, "remove dollar signs from price and fee": 8, "price and fee to whole dollars": 8,
+        "parse last_review": 6, "final types": 7, "copy to analysis-ready table": 7, "delete rows without price or fee": 0, "drop license": 0}
+    assert len(log) == 38 and log == dict.fromkeys(log, 1) | others
 
 
 def test_analysis_ready_invariants(spark, job):
