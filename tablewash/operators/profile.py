@@ -287,8 +287,9 @@ def _spearman(long: DataFrame) -> DataFrame:
     # Ranks from 1 to n have the mean (n + 1) / 2, ties or not.
     apart = n * (n + 1.0) * (n + 1.0) / 4
     spread = F.sqrt(F.sum(c * rx * rx) - apart) * F.sqrt(F.sum(c * ry * ry) - apart)
-    r = F.when((F.min(rx) < F.max(rx)) & (F.min(ry) < F.max(ry)), F.try_divide(F.sum(c * rx * ry) - apart, spread))
-    return cells.groupBy(*keys).agg(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("spearman"))
+    varied = (F.min(rx) < F.max(rx)) & (F.min(ry) < F.max(ry))
+    r = F.least(F.greatest(F.try_divide(F.sum(c * rx * ry) - apart, spread), F.lit(-1.0)), F.lit(1.0))
+    return cells.groupBy(*keys).agg(F.when(varied, r).alias("spearman"))
 
 
 def segment_profile(df: DataFrame, cols: Sequence[str], segment: Column, value=None) -> DataFrame:
