@@ -18,8 +18,8 @@ from tablewash.sources.tables import read_table
 # Sentences of public licences and of the notices that apply them.
 SENTENCES = {
     "mit-title": "MIT License",
-    "mit-name": "Released under the MIT License",
-    "mit-name-2": "Licensed under the MIT License",
+    "mit-title-2": "The MIT License (MIT)",
+    "mit-title-3": "The MIT License",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                  "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
                  "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
@@ -27,21 +27,18 @@ SENTENCES = {
                  "subject to the following conditions:",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial "
                   "portions of the Software.",
-    "apache-name": "Licensed under the Apache License, Version 2.0",
+    "isc-title": "ISC License",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                 "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-grant-2": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+                   "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                  "hereby granted.",
+    "apache-title": "Apache License Version 2.0, January 2004",
+    "apache-title-2": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     "apache-name-2": "Licensed under the Apache License, Version 2.0 (the \"License\")",
     "apache-use": "you may not use this file except in compliance with the License.",
     "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "gpl3-name": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version.",
-    "gpl2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
-                 "General Public License as published by the Free Software Foundation; either version 2 of the License, "
-                 "or (at your option) any later version.",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0",
-    "cc-by": "Licensed under CC BY 4.0",
-    "cc-by-sa": "Licensed under CC BY-SA 4.0",
-    "cc-by-long": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                  "provided that the following conditions are met:",
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
@@ -53,29 +50,70 @@ SENTENCES = {
 }
 # Licence, whether it allows reuse in a training corpus without conditions on the result, and its sentences in order.
 RULES = [
-    ("Apache-2.0", True, ["apache-name-2", "apache-use", "apache-copy"]),
+    ("Apache-2.0", True, ["apache-title"]),
+    ("Apache-2.0", True, ["apache-title-2"]),
     ("Apache-2.0", True, ["apache-name-2"]),
-    ("Apache-2.0", True, ["apache-name"]),
     ("MIT", True, ["mit-grant", "mit-notice"]),
     ("MIT", True, ["mit-title"]),
-    ("MIT", True, ["mit-name"]),
-    ("MIT", True, ["mit-name-2"]),
+    ("MIT", True, ["mit-title-2"]),
+    ("MIT", True, ["mit-title-3"]),
+    ("ISC", True, ["isc-title"]),
+    ("ISC", True, ["isc-grant"]),
+    ("ISC", True, ["isc-grant-2"]),
+    ("0BSD", True, ["0bsd-grant"]),
     ("BSD-3-Clause", True, ["bsd-grant", "bsd-endorse"]),
     ("BSD-2-Clause", True, ["bsd-grant"]),
-    ("GPL-3.0", False, ["gpl3-name"]),
-    ("GPL-3.0-or-later", False, ["gpl-free"]),
-    ("GPL-2.0-or-later", False, ["gpl2-free"]),
     ("MPL-2.0", False, ["mpl"]),
-    ("CC-BY-NC-4.0", False, ["cc-by-nc"]),
-    ("CC-BY-SA-4.0", False, ["cc-by-sa"]),
-    ("CC-BY-4.0", True, ["cc-by"]),
-    ("CC-BY-4.0", True, ["cc-by-long"]),
     ("CC0-1.0", True, ["cc0"]),
     ("Unlicense", True, ["unlicense"]),
     ("proprietary", False, ["reserved"]),
 ]
-# Sentences end at a stop before white space, at an empty line, and where a notice starts on a line of its own.
-SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n|\n(?=Copyright|Licensed|Released|All rights|Permission|Redistribution|This )"
+# What notices such as "Released under the ..." call each licence, without the words of ``FILLERS``.
+NAMES = {
+    ("MIT", True): ["mit", "expat", "mit expat"],
+    ("ISC", True): ["isc"],
+    ("Apache-2.0", True): ["apache 2 0", "apache 2", "apache software 2 0", "apache software 2"],
+    ("BSD-2-Clause", True): ["bsd 2 clause", "2 clause bsd", "simplified bsd"],
+    ("BSD-3-Clause", True): ["bsd 3 clause", "3 clause bsd", "new bsd", "modified bsd"],
+    ("MPL-2.0", False): ["mozilla public 2 0", "mozilla public 2", "mpl 2 0", "mpl 2"],
+    ("CC0-1.0", True): ["cc0", "cc0 1 0", "creative commons zero 1 0", "cc0 1 0 universal"],
+    ("Unlicense", True): ["unlicense"],
+}
+for _kind, _words, _free in [("BY", "attribution", True), ("BY-SA", "attribution sharealike", False),
+                             ("BY-NC", "attribution noncommercial", False), ("BY-ND", "attribution noderivatives", False),
+                             ("BY-NC-SA", "attribution noncommercial sharealike", False),
+                             ("BY-NC-ND", "attribution noncommercial noderivatives", False)]:
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _end = _version.replace(".", " ")
+        NAMES[f"CC-{_kind}-{_version}", _free] = [f"{x} {_end}" for x in (
+            "cc " + _kind.lower().replace("-", " "), "creative commons " + _words)]
+for _short, _words, _versions in [("GPL", "general public", ["1.0", "2.0", "3.0"]), ("AGPL", "affero general public", ["3.0"]),
+                                  ("LGPL", "lesser general public", ["2.1", "3.0"]), ("LGPL", "library general public", ["2.0"])]:
+    for _version in _versions:
+        _ends = {_version.replace(".", " "), _version.removesuffix(".0").replace(".", " ")}
+        _all = [f"{x} {e}" for x in (_short.lower(), f"gnu {_short.lower()}", f"gnu {_words}") for e in sorted(_ends)]
+        NAMES[f"{_short}-{_version}", False] = [*_all, *[f"{x} only" for x in _all]]
+        NAMES[f"{_short}-{_version}-or-later", False] = [
+            f"{x} {later}" for x in _all for later in ("or later", "or any later", "or at your option any later")]
+RULES[-1:-1] = [(licence, free, [f"under-{licence}"]) for licence, free in NAMES]
+
+# Marks that start a line of a comment, and the end of a run of such lines.
+LINE_MARK = r"(?:#+|//+!?|--+|;+|%+|(?i:rem|dnl)\b)"
+COMMENT_END = rf"(?m)^([ \t]*{LINE_MARK}.*)\n(?![ \t]*{LINE_MARK})"
+COMMENT_MARK = rf"(?m)^[ \t]*(?:{LINE_MARK}|/?\*+(?!/)|>+)[ \t]*"
+# A line that gives nothing but the identifier of a licence.
+SPDX_LINE = r"(SPDX-License-Identifier):[ \t]*([^\n]*)"
+# Sentences end at a stop before white space, at an empty line, at the end of a comment, and where a notice starts on a
+# line of its own. The stops inside the notices of the GNU and Mozilla licences don't count.
+SENTENCE_END = (r"(?<=[.;:!?])(?<!\bv\.)\s++(?!you can redistribute|either version)|\n\s*\n|\*+/|-->|\"{3}|'{3}"
+                r"|\n\s*(?=Copyright|Licensed|Released|All rights|Permission|Redistribution|This )")
+# The start of a notice that names a licence, in plain words, and the words that its names go without.
+NOTICE = (r"^(?:(?:this|the) (?:[a-z]+ ){1,4}(?:is|are) |it is )?(?:(?:dual )?licen[sc]ed|released|distributed|published|"
+          r"available|made available|provided) under (?:the )?(?:terms (?:and conditions )?of )?|^spdx license identifier "
+          r"|^this program is free software you can redistribute it and or modify it under the terms (?:and conditions )?of "
+          r"|^this library is free software you can redistribute it and or modify it under the terms (?:and conditions )?of ")
+FILLERS = (r" as published by the free software foundation| of the license\b| either\b|\b(?:the|an?|licen[sc]e|version|"
+           r"international|unported|generic)\b|\bv(?=[0-9])|(?<=gpl)v?(?=[0-9])")
 
 
 def sentence_text(sentence: str) -> str:
@@ -84,10 +122,26 @@ def sentence_text(sentence: str) -> str:
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in order."""
-    known = {sentence_text(s): name for name, s in SENTENCES.items()}
-    plain = lambda s: F.btrim(F.regexp_replace(F.lower(s), r"[^a-z0-9]+", F.lit(" ")))
-    found = F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), SENTENCE_END), plain), lambda s: s.isin(*known))
+    """Identifiers of the known sentences of a text, in order.
+
+    "All rights reserved" right before a licence belongs to the copyright line
+    of that licence and is left out.
+    """
+    known = {f"under {name}": f"under-{licence}" for (licence, _), names in NAMES.items() for name in names}
+    known |= {sentence_text(s): name for name, s in SENTENCES.items()}
+    reserved = sentence_text(SENTENCES["reserved"])
+    spaced = lambda s, pattern: F.btrim(F.regexp_replace(s, pattern, F.lit(" ")))
+
+    def plain(sentence: Column) -> Column:
+        named = lambda s: F.concat(F.lit("under "), spaced(spaced(F.regexp_replace(s, NOTICE, F.lit("")), FILLERS), " +"))
+        return let(spaced(F.lower(sentence), r"[^a-z0-9]+"), lambda s: F.when(~s.isin(*known) & s.rlike(NOTICE), named(s)).otherwise(s))
+
+    bare = F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), COMMENT_END, F.lit("$1\n\n")), COMMENT_MARK, F.lit(""))
+    bare = F.regexp_replace(bare, SPDX_LINE, F.lit("\n\n$1 $2\n\n"))
+    parts = F.filter(F.transform(F.split(bare, SENTENCE_END), plain), lambda s: s != "")
+    licence = [s for s in known if s != reserved]
+    found = let(parts, lambda ps: F.filter(ps, lambda s, i: s.isin(*known) & ~(
+        (s == reserved) & F.coalesce(F.get(ps, i + 1).isin(*licence), F.lit(False)))))
     names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
     return F.transform(found, lambda s: F.element_at(names, s))
 

@@ -142,6 +142,41 @@ def test_licence_rules(corpus):
     assert rows == [(["Apache-2.0"], True), (["MIT"], True), (["CC-BY-NC-4.0", "proprietary"], False), ([], None), ([], None), ([], None)]
 
 
+APACHE = """Copyright 2020 X. All rights reserved.
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+GNU = """Copyright (C) 2020 X
+
+This {} is free software{} you can redistribute it and/or modify
+it under the terms of the GNU {} Public License as published by
+the Free Software Foundation{} either version {} of the License, or
+(at your option) any later version.
+"""
+
+
+@pytest.mark.parametrize("text, licence", [
+    (APACHE, "Apache-2.0"), ("Copyright 2020 X\n\n" + licences.SENTENCES["mit-grant"] + "\n\n" + licences.SENTENCES["mit-notice"], "MIT"),
+    (GNU.format("program", ":", "General", ",", 3), "GPL-3.0-or-later"), (GNU.format("program", ";", "General", ";", 2), "GPL-2.0-or-later"),
+    (GNU.format("library", ";", "Lesser General", ";", 2.1), "LGPL-2.1-or-later"),
+    (GNU.format("program", ":", "Affero General", ",", 3), "AGPL-3.0-or-later"),
+    (licences.SENTENCES["isc-grant"], "ISC"), (licences.SENTENCES["mpl"] + ". If a copy of the MPL was not distributed", "MPL-2.0"),
+    ("Released under the Apache License 2.0", "Apache-2.0"), ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("This project is licensed under the terms of the MIT license.", "MIT"), ("Licensed under the LGPLv3", "LGPL-3.0"),
+    ("SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0")])
+def test_licence_headers_in_source_code(corpus, text, licence):
+    lines = text.rstrip().split("\n")
+    marked = lambda mark: "\n".join((mark + x).rstrip() for x in lines)
+    docs = corpus([text, marked("# ") + "\nimport os", marked("// ") + "\nint x;", "/*\n" + marked(" * ") + "\n */\nint x;",
+                   "/* " + "\n   ".join(lines) + " */\nint x;", "<!-- " + text + "-->\n<p>", '"""' + text + '"""\nimport os'])
+    assert [r.licences for r in licences.scan_licences(docs).orderBy("doc_id").collect()] == [[licence]] * 7
+
+
 def test_pipeline_keeps_clean_texts_and_one_copy(spark, corpus, prose, tmp_path):
     texts = [prose(120) for _ in range(60)]
     docs = corpus([*texts, *texts[:10], None, "", "too short"], lang="x", source="one")
