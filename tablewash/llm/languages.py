@@ -176,9 +176,7 @@ def held_out(doc_id: str = "doc_id"):
 
 def known_language(docs: DataFrame) -> DataFrame:
     """The documents of ``docs`` that are written in some language; the rest holds no letter."""
-    predicted = predict_languages(docs.withColumn("__doc", F.struct(*docs.columns)),
-                                  sample_languages(docs.where(~held_out())), "__doc")
-    return predicted.where(F.col("lang_pred") != UNKNOWN).select("__doc.*")
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def document_languages_query(spark: SparkSession, tables_dir: str) -> DataFrame:

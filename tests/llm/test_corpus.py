@@ -123,6 +123,11 @@ def test_languages_are_told_apart(corpus):
     assert {r.lang_pred for r in languages.predict_languages(tested, {}).collect()} == {"und"}
 
 
+def test_documents_stay_without_labels_to_learn_from(corpus):
+    docs = corpus(["some words", "\u4f60\u597d", "12 !", None, ""])
+    assert {r.doc_id for r in languages.known_language(docs).collect()} == {0, 1}
+
+
 def test_automaton_knows_exactly_the_substrings():
     text = b"abcabxabcd"
     automaton = languages.suffix_automaton(text)
