@@ -175,8 +175,19 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def known_language(docs: DataFrame) -> DataFrame:
-    """The documents of ``docs`` that are written in some language; the rest holds no letter."""
-    return docs.where(F.col("text").rlike(r"\p{L}"))
+    """The documents of ``docs`` that are written in some language; the rest holds no letter.
+
+    A missing ``lang`` is filled with the predicted language, and stays NULL if
+    there are no labelled documents to learn from.
+    """
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    samples = sample_languages(docs.where(~held_out()))
+    if not samples:
+        return written
+    unlabelled = written.where("lang is null")
+    predicted = predict_languages(unlabelled.withColumn("__doc", F.struct(*docs.columns)), samples, "__doc")
+    filled = predicted.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col("__doc")[c].alias(c) for c in docs.columns])
+    return written.where("lang is not null").unionByName(filled)
 
 
 def document_languages_query(spark: SparkSession, tables_dir: str) -> DataFrame:

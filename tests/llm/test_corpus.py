@@ -128,6 +128,12 @@ def test_documents_stay_without_labels_to_learn_from(corpus):
     assert {r.doc_id for r in languages.known_language(docs).collect()} == {0, 1}
 
 
+def test_missing_labels_are_filled(corpus):
+    texts = ["sharo kian roki", "\u00fcbegst einock"] * 20
+    docs = corpus([*texts, *texts[:2], "12 !"], lang=[*["x", "y"] * 20, None, None, None])
+    assert [r.lang for r in languages.known_language(docs).orderBy("doc_id").collect()] == ["x", "y"] * 21
+
+
 def test_automaton_knows_exactly_the_substrings():
     text = b"abcabxabcd"
     automaton = languages.suffix_automaton(text)
