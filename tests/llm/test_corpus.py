@@ -109,6 +109,11 @@ def test_page_furniture_goes_and_documents_stay(corpus, prose):
     assert sum(r.kept for r in lenient) <= 1  # nothing but the menu is left of them
 
 
+def test_figures_and_blank_lines_stay(corpus, prose):
+    texts = [f"{prose(80)}\n\n{i}\n3 400\n12 | {i}\n\n{prose(9)}" for i in range(40)]
+    assert sorted(r.text for r in quality_rules.good_documents(corpus([*texts, *texts[:5]])).collect()) == sorted([*texts, *texts[:5]])
+
+
 def test_languages_are_told_apart(corpus):
     rng = random.Random(1)  # three made-up languages
     parts = {"x": ["sha", "ro", "ki", "an"], "y": ["übe", "gst", "ein", "ock"], "z": ["ção", "lho", "ues", "ía"]}
