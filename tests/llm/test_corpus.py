@@ -114,6 +114,16 @@ def test_figures_and_blank_lines_stay(corpus, prose):
     assert sorted(r.text for r in quality_rules.good_documents(corpus([*texts, *texts[:5]])).collect()) == sorted([*texts, *texts[:5]])
 
 
+def test_every_removed_occurrence_counts(corpus, prose):
+    pages = [prose(60) + "".join(f"\nRoom {k} of the house has the price {i + k}" for k in range(60)) for i in range(30)]
+    rows = quality_rules.judge_documents(corpus([*pages, *pages[:9]]), most_repeated=1).collect()
+    lost = {r.doc_id: r.removed_chars for r in rows}
+    whole = {i: sum(len(x) for x in t.split("\n")[1:]) for i, t in enumerate([*pages, *pages[:9]])}
+    kept = {r.doc_id for r in rows if r.kept}
+    assert {lost[i] for i in kept} == {0} and len({i % 30 for i in kept}) == 1
+    assert all(lost[i] == whole[i] for i in lost if i not in kept)
+
+
 def test_languages_are_told_apart(corpus):
     rng = random.Random(1)  # three made-up languages
     parts = {"x": ["sha", "ro", "ki", "an"], "y": ["übe", "gst", "ein", "ock"], "z": ["ção", "lho", "ues", "ía"]}
