@@ -124,6 +124,12 @@ def test_every_removed_occurrence_counts(corpus, prose):
     assert all(lost[i] == whole[i] for i in lost if i not in kept)
 
 
+def test_furniture_of_one_section_goes_from_a_large_source(corpus, prose):
+    notice = "All prices in this section include delivery"
+    docs = corpus([*[f"{prose(60)}\n{notice}" for _ in range(25)], *[prose(60) for _ in range(2600)]])
+    assert sum(notice in r.text for r in quality_rules.good_documents(docs).collect()) == 1
+
+
 def test_languages_are_told_apart(corpus):
     rng = random.Random(1)  # three made-up languages
     parts = {"x": ["sha", "ro", "ki", "an"], "y": ["übe", "gst", "ein", "ock"], "z": ["ção", "lho", "ues", "ía"]}
