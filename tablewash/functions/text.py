@@ -8,6 +8,8 @@ Java ``$`` also matches before a trailing line feed.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +21,11 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # Control (Cc) and format (Cf) characters, such as CR, LF, TAB and zero-width marks.
 NONPRINTABLE_PATTERN = r"[\p{Cc}\p{Cf}]"
-# Collation under which text compares ignoring case and accents.
-CASE_ACCENT_INSENSITIVE = "UNICODE_CI_AI"
+# Letters that Unicode composes of a plain letter and accents, each with its plain letter.
+_PLAIN = {c: unicodedata.normalize("NFD", c)[0] for c in map(chr, range(0xC0, 0x2000))
+          if unicodedata.category(c).startswith("L") and all(map(unicodedata.combining, unicodedata.normalize("NFD", c)[1:]))}
+_ACCENTED = "".join(c for c, plain in _PLAIN.items() if c != plain)
+_UNACCENTED = "".join(_PLAIN[c] for c in _ACCENTED)
 
 
 def col_of(c: str | Column) -> Column:
@@ -85,6 +90,6 @@ def sanitize_for_csv(c: str | Column) -> Column:
 
 
 def fold(c: str | Column) -> Column:
-    """The value under a case- and accent-insensitive collation, for grouping and equality."""
-    return F.collate(col_of(c), CASE_ACCENT_INSENSITIVE)
+    """The text in lower case and without accents; all else counts, such as spaces, signs and control characters."""
+    return F.regexp_replace(F.translate(F.lower(col_of(c)), _ACCENTED, _UNACCENTED), r"\p{Mn}+", "")
 

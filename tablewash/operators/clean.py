@@ -47,8 +47,8 @@ def recode_values(df: DataFrame, col: str, mapping: Mapping[str, str],
     key = T.fold(c) if insensitive else c
     expr = None
     for wrong, right in mapping.items():
-        expr = (F.when(key == F.lit(wrong), F.lit(right)) if expr is None
-                else expr.when(key == F.lit(wrong), F.lit(right)))
+        hit = key == (T.fold(F.lit(wrong)) if insensitive else F.lit(wrong))
+        expr = F.when(hit, F.lit(right)) if expr is None else expr.when(hit, F.lit(right))
     return df if expr is None else df.withColumn(col, expr.otherwise(c))
 
 
