@@ -10,6 +10,7 @@ from tablewash.functions.joins import join_totals
 from tablewash.functions.scan import quantiles
 from tablewash.functions.times import parse_iso_ntz
 from tablewash.operators import dedup, profile
+from tablewash.operators.cut_points import cut_points
 from tablewash.sources.tables import read_table
 
 # Categorical columns whose most frequent values are reported.
@@ -199,3 +200,10 @@ select Category as category, count(*) as apps,
   quantile_cont(i, 0.25) as installs_q1, quantile_cont(i, 0.5) as installs_median, quantile_cont(i, 0.75) as installs_q3
 from once group by 1
 """
+
+
+def ad_support_cut_points_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At which ratings, installs and prices apps with and without advertising part."""
+    numbers = {c: T.parse_double(c) for c in ("Rating", "Rating_Count", "Maximum_Installs", "Price")}
+    carries = F.when(F.lower("Ad_Supported") == "true", True).when(F.lower("Ad_Supported") == "false", False)
+    return cut_points(apps(spark, tables_dir), numbers, carries)

@@ -11,6 +11,7 @@ from tablewash.functions import text as T
 from tablewash.functions.times import parse_iso_hour_ntz, parse_iso_ntz
 from tablewash.operators import dedup, profile
 from tablewash.operators.audit import CleaningRun, logged_result
+from tablewash.operators.growing import profile_so_far, summarise
 from tablewash.session import run_dir
 from tablewash.sources.tables import read_table
 
@@ -208,3 +209,22 @@ select t.twp, c.category, count(k.twp) as calls, count(k.twp) / t.n as township_
   (count(k.twp) / t.n) / (c.n / (select count(*) from k)) as lift
 from t cross join c left join k on k.twp = t.twp and k.category = c.category group by t.twp, c.category, t.n, c.n
 """
+
+
+PROFILED_COLUMNS = ("lat", "lng", "zip", "title", "twp", "addr")
+
+
+def growing_calls_profile(calls: DataFrame, summaries: str) -> DataFrame:
+    """Add the summaries of ``calls`` by month to those stored under ``summaries``, and profile all calls so far from them alone.
+
+    ``calls`` holds whole months that are not summarised yet.
+    """
+    month = F.trunc(parse_iso_ntz("timeStamp"), "month").alias("month")
+    summarise(calls.select(month, *PROFILED_COLUMNS), "month", PROFILED_COLUMNS, {c: T.parse_double(c) for c in ("lat", "lng")}) \
+        .write.mode("append").partitionBy("month").parquet(summaries)
+    return profile_so_far(calls.sparkSession.read.parquet(summaries), "month")
+
+
+def growing_calls_profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile of all emergency calls up to each month, from one stored summary a month."""
+    return growing_calls_profile(read_table(spark, tables_dir, "emergency_calls"), run_dir(spark, "call_summaries"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tablewash.functions import text as T
 from tablewash.operators import clean, profile, reports
 from tablewash.operators.audit import append_log, next_log_id
+from tablewash.operators.tiles import map_tiles
 from tablewash.plans import listings as L
 from tablewash.session import run_dir
 
@@ -201,6 +202,11 @@ def map_marks_by_policy_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.distinct_marks(df, ["latitude", "longitude", "cancellation_policy", "price_usd"])
 
 
+def listing_map_tiles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tiles of the listings map, split until each holds few enough marks."""
+    return map_tiles(map_marks_by_year_query(spark, tables_dir))
+
+
 def construction_year_bins_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten equal steps over the year range, with listings per year."""
     years = L.listings(spark, tables_dir).select(T.parse_int("construction_year").alias("construction_year"))
