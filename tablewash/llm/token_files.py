@@ -12,6 +12,7 @@ manifest count, so lost executors and repeated tasks do no harm.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -40,6 +41,7 @@ def id_type(path: str) -> pa.DataType:
 
 def open_store(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it."""
+    folder = re.sub("^s3[an]://", "s3://", folder)  # Hadoop's names for the same store
     return fs.FileSystem.from_uri(folder) if ":" in folder else (fs.LocalFileSystem(), folder)
 
 
@@ -127,7 +129,8 @@ def read_token_files(manifest: DataFrame, folder: str, sequence: int = SEQUENCE)
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = manifest.select("file", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
-    return placed.repartition("file").mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    # A task for each file: Spark would merge partitions of a list this small unless told their number.
+    return placed.repartition(max(manifest.count(), 1)).mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def token_files_query(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

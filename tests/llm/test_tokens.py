@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tablewash.llm import packing, token_counts, token_files
 from tablewash.llm.pieces import tokenizer_path
@@ -63,17 +64,35 @@ def test_files_hold_every_text_in_id_order(spark, corpus, prose, sequence):
 
 def test_sequences_can_be_mapped_without_a_copy(spark, corpus, prose):
     folder, path = run_dir(spark, "files"), tokenizer_path("word_bpe_49k.json")
-    texts = [prose(300) for _ in range(5)]
+    texts = [prose(3000) for _ in range(5)]
     ids = [i for t in library_ids("word_bpe_49k.json", texts) for i in [*t, 1]]
-    store, read = token_files.open_store(folder)[0], []
+    read = []
     for row in token_files.write_token_files(corpus(texts), folder, path, 64).orderBy("part").collect():
-        table = pa.ipc.open_file(store.open_input_file(row.file + ".arrow")).read_all().combine_chunks()
-        assert pa.types.is_fixed_size_list(table["ids"].type) and table["ids"].type.list_size == 64
-        real = table["mask"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        read += table["ids"].combine_chunks().flatten().to_numpy()[real].tolist()
+        before = pa.total_allocated_bytes()
+        mapped = pa.ipc.open_file(pa.memory_map(row.file + ".arrow"))
+        batches = [mapped.get_batch(k) for k in range(mapped.num_record_batches)]
+        assert all(b["ids"].type.list_size == 64 and not b["ids"].flatten().to_numpy().flags.owndata for b in batches)
+        assert pa.total_allocated_bytes() - before < 1000
+        for b in batches:
+            read += b["ids"].flatten().to_numpy()[b["mask"].flatten().to_numpy(zero_copy_only=False)].tolist()
     assert read == ids
 
 
+def test_files_are_read_back_by_a_task_each(spark, corpus, prose):
+    folder, path = run_dir(spark, "files"), tokenizer_path("word_bpe_49k.json")
+    written = token_files.write_token_files(corpus([prose(30) for _ in range(7)]), folder, path, 64)
+    many = written.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(39))))
+    read = token_files.read_token_files(many, folder)
+    assert read.rdd.getNumPartitions() == many.count() >= 40
+    assert read.withColumn("task", F.spark_partition_id()).agg(F.countDistinct("task")).first()[0] >= 40
+    assert read.count() == 7 * 40
+
+
+@pytest.mark.parametrize("folder, path", [("s3a://corpus/tokens?region=us-east-1", "corpus/tokens"), ("/corpus", "/corpus"), ("file:///corpus", "/corpus")])
+def test_stores_by_their_spark_names(folder, path):
+    assert token_files.open_store(folder)[1] == path
+
+
 @pytest.mark.parametrize("capacity", [64, 2048])
 def test_packed_pieces_cover_each_text_once(corpus, prose, capacity):
     texts = [*odd_texts(60), *[prose(n) for n in (1, 5, 63, 64, 500, 3000)], "same text", "same text"]
