@@ -45,30 +45,41 @@ def field(name: str) -> Column:
 RECORDS_SCHEMA = "file_path string, row_id bigint, n_fields int, fields array<string>"
 
 
-def kind_headers(recs: DataFrame) -> dict[str, list[str]]:
-    """The names of each file kind (file name), from its first file in path order."""
-    heads = csv_text.headers(recs).groupBy(csv_text.file_name(F.col("file_path")).alias("kind")).agg(
-        F.min_by("header", "file_path").alias("header"))
-    return {row["kind"]: list(row["header"]) for row in heads.collect()}
+def column_names(recs: DataFrame) -> DataFrame:
+    """Each file's column names: ``file_path``, ``header``; an empty name becomes ``column_N``."""
+    named = F.transform("header", lambda name, i: F.when(name == "", F.concat(F.lit("column_"), i + 1)).otherwise(name))
+    return csv_text.headers(recs).withColumn("header", named)
 
 
-def named_fields(header: list[str]) -> list[Column]:
-    """The record's fields under the names in ``header``; an empty name becomes ``column_N``."""
-    return [F.get("fields", F.lit(i)).alias(name or f"column_{i + 1}") for i, name in enumerate(header)]
+def with_names(recs: DataFrame) -> DataFrame:
+    """The data records with the column names of their own file."""
+    return recs.where("row_id > 0").join(column_names(recs), "file_path")
+
+
+def kind_columns(recs: DataFrame) -> dict[str, list[str]]:
+    """The column names of each file kind (file name) over all its files, in order of first appearance."""
+    kind = csv_text.file_name(F.col("file_path")).alias("kind")
+    names = column_names(recs).select(kind, "file_path", F.posexplode("header").alias("place", "name")) \
+        .groupBy("kind", "name").agg(F.min(F.struct("file_path", "place")).alias("first"))
+    found: dict[str, list[str]] = {}
+    for row in sorted(names.collect(), key=lambda r: r["first"]):
+        found.setdefault(row["kind"], []).append(row["name"])
+    return found
 
 
 def stage_by_kind(recs: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write one all-text staging table per file kind, columns named from the header.
+    """Write one all-text staging table per file kind, each field under its name in its own file's header.
 
     ``recs`` has a column ``kind`` by which its files are stored. The surrogate
     ``id`` is unique and rises in load order (files in path order, records in
     file order), with gaps. Returns kind -> table path.
     """
     paths = {}
-    for kind, header in kind_headers(recs).items():
+    named = with_names(recs)
+    for kind, columns in kind_columns(recs).items():
         paths[kind] = os.path.join(out_dir, "staged", kind.replace(".", "_"))
-        rows = recs.where((F.col("kind") == kind) & (F.col("row_id") > 0)).orderBy("file_path", "row_id")
-        (rows.select((F.monotonically_increasing_id() + 1).alias("id"), "file_path", "row_id", *named_fields(header))
+        rows = named.where(F.col("kind") == kind).orderBy("file_path", "row_id")
+        (rows.select((F.monotonically_increasing_id() + 1).alias("id"), "file_path", "row_id", *[field(c).alias(c) for c in columns])
          .write.mode("errorifexists").parquet(paths[kind]))
     return paths
 

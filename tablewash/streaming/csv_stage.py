@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewash.plans.csvfiles import RECORDS_SCHEMA, all_records, kind_headers, load_log, named_fields
+from tablewash.plans.csvfiles import RECORDS_SCHEMA, all_records, field, kind_columns, load_log, with_names
 from tablewash.sources import csv_text
 from tablewash.streaming.sinks import write_batch
 
@@ -37,9 +37,10 @@ def start_staging(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
         write_batch(all_records(batch), batch_id, records_path)
         # Later outputs read this batch's written records back instead of parsing again.
         recs = batch.sparkSession.read.schema(RECORDS_SCHEMA).parquet(f"{records_path}/batch_id={batch_id}")
-        for kind, header in kind_headers(recs).items():
-            rows = recs.where((csv_text.file_name(F.col("file_path")) == kind) & (F.col("row_id") > 0))
-            write_batch(rows.select("file_path", "row_id", *named_fields(header)), batch_id, kind_path(out_dir, kind))
+        named = with_names(recs)
+        for kind, columns in kind_columns(recs).items():
+            rows = named.where(csv_text.file_name(F.col("file_path")) == kind)
+            write_batch(rows.select("file_path", "row_id", *[field(c).alias(c) for c in columns]), batch_id, kind_path(out_dir, kind))
         write_batch(load_log(recs), batch_id, os.path.join(out_dir, "audit_log"))
 
     writer = src.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint_dir)

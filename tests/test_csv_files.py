@@ -163,3 +163,16 @@ def test_infer_types(spark, request, which):
             values = [row[i] for row in rows if i < len(row) and row[i]]
             want.append((path, i + 1, name, narrowest(values), len(rows) - len(values)))
     assert sorted(tuple(r) for r in csvfiles.infer_csv_types_query(spark, tables).collect()) == sorted(want)
+
+
+def test_files_of_a_kind_with_their_columns_in_another_order(spark, tmp_path):
+    # Made-up files: the second has its columns in another order and one more.
+    files = {"a/heart.csv": ["Age,Sex,", "40,F,x"], "b/heart.csv": ["Sex,Weight,Age", "M,80,50", "F"]}
+    lines = spark.createDataFrame([(p, i, line) for p, held in files.items() for i, line in enumerate(held, 1)], "file_path string, line_no bigint, line string")
+    csvfiles.stage_lines(lines, str(tmp_path / "batch"))
+    lines.coalesce(1).write.parquet(str(tmp_path / "landing"))
+    csv_stage.start_staging(spark, str(tmp_path / "landing"), str(tmp_path / "stream"), str(tmp_path / "state")).awaitTermination()
+    for staged in (spark.read.parquet(str(tmp_path / "batch/staged/heart_csv")), csv_stage.staged_kind(spark, str(tmp_path / "stream"), "heart.csv")):
+        rows = staged.select("file_path", "Age", "Sex", "column_3", "Weight").collect()
+        assert sorted(map(str, map(tuple, rows))) == sorted(map(str, [
+            ("a/heart.csv", "40", "F", "x", None), ("b/heart.csv", "50", "M", None, "80"), ("b/heart.csv", None, "F", None, None)]))
