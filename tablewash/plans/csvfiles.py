@@ -193,14 +193,16 @@ def _part(v: Column, pattern: str, group: int, to: str) -> Column:
     return F.when(v.rlike(pattern), F.regexp_extract(v, pattern, group).try_cast(to))
 
 
+def vehicle_measures(engine: Column, power: Column, torque: Column) -> dict[str, Column]:
+    """The numbers in engine, power and torque text, named with their units."""
+    return {"engine_cc": _part(engine, ENGINE_SHAPE, 1, "int"),
+            "max_power_bhp": _part(power, POWER_SHAPE, 1, "double"), "max_power_rpm": _part(power, POWER_SHAPE, 2, "int"),
+            "max_torque_nm": _part(torque, TORQUE_SHAPE, 1, "double"), "max_torque_rpm": _part(torque, TORQUE_SHAPE, 2, "int")}
+
+
 def vehicle_unit_split_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicle engine, power and torque text split into numbers without units."""
     df = records_of(spark, tables_dir, "vehicles.csv")
-    eng, pwr, trq = field("Engine"), field("Max Power"), field("Max Torque")
-    return df.select(
-        "file_path", "row_id", field("Make").alias("make"), field("Model").alias("model"),
-        _part(eng, ENGINE_SHAPE, 1, "int").alias("engine_cc"),
-        _part(pwr, POWER_SHAPE, 1, "double").alias("max_power_bhp"),
-        _part(pwr, POWER_SHAPE, 2, "int").alias("max_power_rpm"),
-        _part(trq, TORQUE_SHAPE, 1, "double").alias("max_torque_nm"),
-        _part(trq, TORQUE_SHAPE, 2, "int").alias("max_torque_rpm"))
+    measures = vehicle_measures(field("Engine"), field("Max Power"), field("Max Torque"))
+    return df.select("file_path", "row_id", field("Make").alias("make"), field("Model").alias("model"),
+                     *[c.alias(name) for name, c in measures.items()])
