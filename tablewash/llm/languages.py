@@ -17,8 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tablewash.llm.ragged import offsets, owners, text_slices
+from tablewash.llm.textstats import columns
 from tablewash.sources.tables import read_table
 
 # The classifier's bounds: so many labelled documents, then characters, per language.
@@ -71,28 +73,42 @@ class CrossParser:
     """Phrase costs of texts in every language of ``samples``."""
 
     def __init__(self, samples: dict[str, str]):
+        """Store each language's transitions.
+
+        Most states lead on by one symbol alone, which stands in ``only`` and
+        ``next``. The others have a row in ``table``, as wide as the alphabet
+        of their language; the first row of each language leads nowhere.
+        """
         self.languages = sorted(samples)
-        texts = [letters(pa.array([samples[x]]))[0] for x in self.languages]
-        self.bits = np.array([np.log2(len(t) + 2) for t in texts])
-        seen = np.unique(np.concatenate(texts))
-        self.code = np.full(256, len(seen), np.int64)  # one code for all bytes that no sample has
-        self.code[seen] = np.arange(len(seen))
-        self.width = len(seen) + 1
-        automata = [suffix_automaton(self.code[t].astype(np.uint8).tobytes()) for t in texts]
-        self.roots = offsets(np.array([len(a) for a in automata]))[:-1]
-        self.table = np.full((sum(map(len, automata)), self.width), -1, np.int32)
-        for root, automaton in zip(self.roots, automata):
-            for state, following in enumerate(automaton):
-                for symbol, target in following.items():
-                    self.table[root + state, symbol] = root + target
-        begin = self.table[self.roots]
-        self.begin = np.where(begin < 0, self.roots[:, None], begin).astype(np.int32)
-        self.table = self.table.ravel()
+        self.bits, self.code, self.begin, only, onward, rows, tables = np.zeros(len(samples)), [], [], [], [], [], []
+        root = used = 0
+        for i, language in enumerate(self.languages):
+            text = letters(pa.array([samples[language]]))[0].astype(np.uint8)
+            self.bits[i] = np.log2(len(text) + 2)
+            alphabet = np.unique(text)
+            code = np.full(256, len(alphabet), np.int32)  # one code for all bytes that the sample lacks
+            code[alphabet] = np.arange(len(alphabet))
+            automaton = suffix_automaton(text.tobytes())
+            ways = np.array([len(f) for f in automaton])
+            state, symbol = owners(ways), np.array([x for f in automaton for x in f], np.int64)
+            target = np.array([x for f in automaton for x in f.values()], np.int32) + root
+            alone = ways[state] == 1
+            row = np.where(ways > 1, np.cumsum(ways > 1), 0) * (len(alphabet) + 1)
+            table = np.full((np.count_nonzero(ways > 1) + 1) * (len(alphabet) + 1), -1, np.int32)
+            table[row[state[~alone]] + code[symbol[~alone]]] = target[~alone]
+            single, following, begin = np.full(len(ways), -1, np.int16), np.zeros(len(ways), np.int32), np.full(256, root, np.int32)
+            single[state[alone]], following[state[alone]] = symbol[alone], target[alone]
+            begin[symbol[state == 0]] = target[state == 0]
+            for parts, part in ((self.code, code), (self.begin, begin), (only, single), (onward, following), (rows, row + used), (tables, table)):
+                parts.append(part)
+            root, used = root + len(ways), used + len(table)
+        self.roots = offsets(np.array([len(x) for x in only]))[:-1]
+        self.code, self.begin = np.stack(self.code), np.stack(self.begin)
+        self.only, self.next, self.rows, self.table = map(np.concatenate, (only, onward, rows, tables))
 
     def costs(self, texts: pa.Array) -> np.ndarray:
         """Bits per letter of each text in each language."""
         codes, lengths = letters(texts)
-        codes = self.code[codes]
         segments = -(-lengths // SEGMENT)
         text = owners(segments)
         start = offsets(lengths)[:-1][text] + (np.arange(len(text)) - offsets(segments)[:-1][text]) * SEGMENT
@@ -105,7 +121,8 @@ class CrossParser:
         for step in range(int(size.max(initial=0))):
             n = active[step]
             symbol = codes[start[:n] + step]
-            reached = self.table[state[:, :n].astype(np.int64) * self.width + symbol]
+            at = state[:, :n]
+            reached = np.where(self.only[at] == symbol, self.next[at], self.table[self.rows[at] + self.code[:, symbol]])
             ended = reached < 0
             phrases[:, :n] += ended
             state[:, :n] = np.where(ended, self.begin[:, symbol], reached)
@@ -123,18 +140,19 @@ class CrossParser:
 def sample_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> dict[str, str]:
     """Up to ``sample_chars`` characters of text for each value of ``lang``, from ``sample_docs`` documents drawn by hash.
 
-    The documents are chosen from ids and labels alone; only their texts are read.
+    The documents are chosen from ids and labels alone; only their texts are
+    read. Each gives an equal share, so that no long text fills the sample.
     """
     usable = labelled.where("lang is not null and text is not null").withColumn("key", F.xxhash64("doc_id"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
     chosen = usable.select("lang", "key").withColumn("place", place).where(F.col("place") <= sample_docs)
-    texts = usable.join(F.broadcast(chosen.select("lang", "key").distinct()), ["lang", "key"]) \
-        .select("lang", "key", F.left("text", F.lit(sample_chars)).alias("text")).collect()
-    samples: dict[str, str] = {}
+    shares = chosen.groupBy("lang").agg(F.collect_set("key").alias("keys"), F.ceil(F.lit(sample_chars) / F.count("*")).cast("int").alias("share")) \
+        .select("lang", F.explode("keys").alias("key"), "share")
+    texts = usable.join(F.broadcast(shares), ["lang", "key"]).select("lang", "key", F.left("text", F.col("share")).alias("text")).collect()
+    parts: dict[str, list[str]] = {}
     for row in sorted(texts):
-        if len(samples.get(row.lang, "")) < sample_chars:
-            samples[row.lang] = (samples.get(row.lang, "") + " " + row.text)[:sample_chars]
-    return samples
+        parts.setdefault(row.lang, []).append(row.text)
+    return {lang: " ".join(held)[:sample_chars] for lang, held in parts.items()}
 
 
 _PARSERS: dict[int, CrossParser] = {}
@@ -165,8 +183,8 @@ def predict_languages(docs: DataFrame, samples: dict[str, str], id_col: str = "d
 
     has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     wanted = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), has_letter.alias("has_letter"))
-    kind = wanted.schema["id"].dataType.simpleString()
-    return wanted.mapInArrow(predict, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+    result = StructType([wanted.schema["id"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return wanted.mapInArrow(predict, result).withColumnRenamed("id", id_col)
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -185,7 +203,7 @@ def known_language(docs: DataFrame) -> DataFrame:
     if not samples:
         return written
     unlabelled = written.where("lang is null")
-    predicted = predict_languages(unlabelled.withColumn("__doc", F.struct(*docs.columns)), samples, "__doc")
+    predicted = predict_languages(unlabelled.withColumn("__doc", F.struct(*columns(docs))), samples, "__doc")
     filled = predicted.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col("__doc")[c].alias(c) for c in docs.columns])
     return written.where("lang is not null").unionByName(filled)
 

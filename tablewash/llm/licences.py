@@ -43,9 +43,13 @@ SENTENCES = {
                  "provided that the following conditions are met:",
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
                    "promote products derived from this software without specific prior written permission.",
+    "bsd-endorse-2": "The name of the author may not be used to endorse or promote products derived from this software without "
+                     "specific prior written permission.",
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
     "unlicense": "This is free and unencumbered software released into the public domain.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+                  "alter it and redistribute it freely, subject to the following restrictions:",
     "reserved": "All rights reserved",
 }
 # Licence, whether it allows reuse in a training corpus without conditions on the result, and its sentences in order.
@@ -62,10 +66,12 @@ RULES = [
     ("ISC", True, ["isc-grant-2"]),
     ("0BSD", True, ["0bsd-grant"]),
     ("BSD-3-Clause", True, ["bsd-grant", "bsd-endorse"]),
+    ("BSD-3-Clause", True, ["bsd-grant", "bsd-endorse-2"]),
     ("BSD-2-Clause", True, ["bsd-grant"]),
     ("MPL-2.0", False, ["mpl"]),
     ("CC0-1.0", True, ["cc0"]),
     ("Unlicense", True, ["unlicense"]),
+    ("Zlib", True, ["zlib-grant"]),
     ("proprietary", False, ["reserved"]),
 ]
 # What notices such as "Released under the ..." call each licence, without the words of ``FILLERS``.
@@ -78,6 +84,37 @@ NAMES = {
     ("MPL-2.0", False): ["mozilla public 2 0", "mozilla public 2", "mpl 2 0", "mpl 2"],
     ("CC0-1.0", True): ["cc0", "cc0 1 0", "creative commons zero 1 0", "cc0 1 0 universal"],
     ("Unlicense", True): ["unlicense"],
+    ("0BSD", True): ["0bsd", "bsd zero clause", "zero clause bsd"],
+    ("MIT-0", True): ["mit 0", "mit no attribution"],
+    ("MPL-1.1", False): ["mozilla public 1 1", "mpl 1 1"],
+    ("EPL-1.0", False): ["eclipse public 1 0", "epl 1 0"],
+    ("EPL-2.0", False): ["eclipse public 2 0", "eclipse public 2", "epl 2 0"],
+    ("EUPL-1.2", False): ["european union public 1 2", "eupl 1 2"],
+    ("BSL-1.0", True): ["boost software 1 0", "boost software", "boost 1 0", "bsl 1 0"],
+    ("Zlib", True): ["zlib"],
+    ("PostgreSQL", True): ["postgresql"],
+    ("Artistic-2.0", True): ["artistic 2 0", "perl artistic 2 0"],
+    ("OFL-1.1", False): ["sil open font 1 1", "open font 1 1", "ofl 1 1"],
+}
+# Headings of licence texts.
+TITLES = {
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "EUPL-1.2": "European Union Public Licence v. 1.2",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "PostgreSQL": "PostgreSQL License",
+    "Zlib": "zlib License",
+    "Artistic-2.0": "The Artistic License 2.0",
+    "OFL-1.1": "SIL Open Font License Version 1.1 - 26 February 2007",
 }
 for _kind, _words, _free in [("BY", "attribution", True), ("BY-SA", "attribution sharealike", False),
                              ("BY-NC", "attribution noncommercial", False), ("BY-ND", "attribution noderivatives", False),
@@ -101,19 +138,30 @@ RULES[-1:-1] = [(licence, free, [f"under-{licence}"]) for licence, free in NAMES
 LINE_MARK = r"(?:#+|//+!?|--+|;+|%+|(?i:rem|dnl)\b)"
 COMMENT_END = rf"(?m)^([ \t]*{LINE_MARK}.*)\n(?![ \t]*{LINE_MARK})"
 COMMENT_MARK = rf"(?m)^[ \t]*(?:{LINE_MARK}|/?\*+(?!/)|>+)[ \t]*"
+# Known sentences with a name in them, and the same with the name that ``SENTENCES`` gives.
+NAMED = {
+    r"(?i)neither\s+the\s+names?\s+of\s[^;]{1,300}?\s(?:nor|or)\s+the\s+names\s+of\s+(?:its|their|any|other)\s+contributors\s+may":
+        "Neither the name of the copyright holder nor the names of its contributors may",
+    r"(?i)the\s+names?\s+of\s[^.;]{1,300}?\smay\s+not\s+be\s+used\s+to\s+endorse": "The name of the author may not be used to endorse",
+}
+# In a line with an SPDX expression: "or" and "and" between licences, an exception, and the mark for later versions.
+_IN_SPDX = r"(?<=SPDX-License-Identifier:[^\n]{0,300})"
+SPDX_PARTS = {rf"[ \t)]{1,4}(?:OR|AND)[ \t(]+{_IN_SPDX}": "\n\nSPDX-License-Identifier: ",
+              rf"[ \t]{1,4}WITH[ \t]+[\w.-]+{_IN_SPDX}": "", rf"(?<=[0-9])\+{_IN_SPDX}": " or later"}
 # A line that gives nothing but the identifier of a licence.
 SPDX_LINE = r"(SPDX-License-Identifier):[ \t]*([^\n]*)"
 # Sentences end at a stop before white space, at an empty line, at the end of a comment, and where a notice starts on a
 # line of its own. The stops inside the notices of the GNU and Mozilla licences don't count.
 SENTENCE_END = (r"(?<=[.;:!?])(?<!\bv\.)\s++(?!you can redistribute|either version)|\n\s*\n|\*+/|-->|\"{3}|'{3}"
-                r"|\n\s*(?=Copyright|Licensed|Released|All rights|Permission|Redistribution|This )")
+                r"|\n\s*(?=Copyright|Licensed|Released|All rights|Permission|Redistribution|This )"
+                r"|[\s,(\u2013\u2014-]{1,5}(?=(?i:see (?:the )?(?:file )?[\[`'\"]*(?:licen[sc]e|copying)))")
 # The start of a notice that names a licence, in plain words, and the words that its names go without.
 NOTICE = (r"^(?:(?:this|the) (?:[a-z]+ ){1,4}(?:is|are) |it is )?(?:(?:dual )?licen[sc]ed|released|distributed|published|"
           r"available|made available|provided) under (?:the )?(?:terms (?:and conditions )?of )?|^spdx license identifier "
           r"|^this program is free software you can redistribute it and or modify it under the terms (?:and conditions )?of "
           r"|^this library is free software you can redistribute it and or modify it under the terms (?:and conditions )?of ")
 FILLERS = (r" as published by the free software foundation| of the license\b| either\b|\b(?:the|an?|licen[sc]e|version|"
-           r"international|unported|generic)\b|\bv(?=[0-9])|(?<=gpl)v?(?=[0-9])")
+           r"international|unported|generic)\b|\bv(?= ?[0-9])|(?<=gpl)v?(?=[0-9])")
 
 
 def sentence_text(sentence: str) -> str:
@@ -128,6 +176,7 @@ def sentence_ids(text: Column) -> Column:
     of that licence and is left out.
     """
     known = {f"under {name}": f"under-{licence}" for (licence, _), names in NAMES.items() for name in names}
+    known |= {sentence_text(title): f"under-{licence}" for licence, title in TITLES.items()}
     known |= {sentence_text(s): name for name, s in SENTENCES.items()}
     reserved = sentence_text(SENTENCES["reserved"])
     spaced = lambda s, pattern: F.btrim(F.regexp_replace(s, pattern, F.lit(" ")))
@@ -137,6 +186,8 @@ def sentence_ids(text: Column) -> Column:
         return let(spaced(F.lower(sentence), r"[^a-z0-9]+"), lambda s: F.when(~s.isin(*known) & s.rlike(NOTICE), named(s)).otherwise(s))
 
     bare = F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), COMMENT_END, F.lit("$1\n\n")), COMMENT_MARK, F.lit(""))
+    for pattern, plainer in (NAMED | SPDX_PARTS).items():
+        bare = F.regexp_replace(bare, pattern, F.lit(plainer))
     bare = F.regexp_replace(bare, SPDX_LINE, F.lit("\n\n$1 $2\n\n"))
     parts = F.filter(F.transform(F.split(bare, SENTENCE_END), plain), lambda s: s != "")
     licence = [s for s in known if s != reserved]

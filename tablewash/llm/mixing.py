@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.joins import join_totals
 from tablewash.functions.scan import BLOCK, running_total
-from tablewash.llm.textstats import n_words
+from tablewash.llm.textstats import columns, n_words
 from tablewash.session import cut_lineage
 from tablewash.sources.tables import read_table
 
@@ -93,7 +93,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copi
         F.sum("copies").alias("__copies"), F.count("*").alias("__rows"))
     share = F.ceil(F.col("__copies") / F.col("__rows")).cast("int")
     return join_totals(docs, taken, ["doc_id"]).where("__copies > 0") \
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), share))).select(*docs.columns)
+        .withColumn("__copy", F.explode(F.sequence(F.lit(1), share))).select(*columns(docs))
 
 
 def source_mix_query(spark: SparkSession, tables_dir: str) -> DataFrame:

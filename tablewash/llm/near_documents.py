@@ -177,10 +177,17 @@ def near_copies(docs: DataFrame, similarity: int = SIMILARITY, id_col: str = "do
 
 
 def without_near_copies(docs: DataFrame, similarity: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near copies: the one with the least id, once."""
-    kept = near_copies(docs, similarity).where("kept").select("doc_id").distinct()
+    """``docs`` with one document of each group of near copies: the one with the least id, once.
+
+    Where different texts share an id, it can't tell which of them has a copy
+    elsewhere, so each of them stays.
+    """
+    text = F.xxhash64("text")
+    shared = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low <> high")
+    kept = near_copies(docs, similarity).where("kept").select("doc_id").unionByName(shared.select("doc_id")).distinct()
     left = join_totals(docs, kept, ["doc_id"])
-    return left.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(left.where("doc_id is null"))
+    return left.where("doc_id is not null").withColumn("__text", text).dropDuplicates(["doc_id", "__text"]).drop("__text") \
+        .unionByName(left.where("doc_id is null"))
 
 
 def near_document_groups_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = " \t\n\u000b\f\r"
@@ -15,6 +15,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def columns(docs: DataFrame) -> list[Column]:
+    """All columns of ``docs``, whatever characters their names hold."""
+    return [F.col(f"`{c.replace('`', '``')}`") for c in docs.columns]
+
+
 def split_words(text: Column) -> Column:
     """The runs of characters other than ASCII white space."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACE))

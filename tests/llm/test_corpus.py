@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -225,3 +226,71 @@ def test_empty_corpus(spark, corpus, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, str(tmp_path)).count() == 0
     assert sharding.assign_shards(docs, 4).count() == licences.scan_licences(docs).count() == 0
+
+
+BSD = licences.SENTENCES["bsd-grant"] + "\n\n1. Keep the notice.\n\n3. {}"
+
+
+@pytest.mark.parametrize("text, found", [
+    (BSD.format("Neither the name of Made-Up Inc. nor the names of its\ncontributors may be used to endorse or promote products derived from\n"
+                "this software without specific prior written permission."), ["BSD-3-Clause"]),
+    (BSD.format("The name of Made-Up & Sons may not be used to endorse or promote products derived from this software without specific "
+                "prior written permission."), ["BSD-3-Clause"]),
+    ("// SPDX-License-Identifier: GPL-2.0+\nint x;", ["GPL-2.0-or-later"]), ("SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"]),
+    ("# SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) AND (BSL-1.0 OR Zlib)\nx = 1", ["BSL-1.0", "GPL-2.0", "Zlib"]),
+    ("This project is licensed under the Apache License 2.0 - see the LICENSE file for details.", ["Apache-2.0"]),
+    ("This project is licensed under the MIT License (see [LICENSE](LICENSE)).", ["MIT"]),
+    ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007", ["GPL-3.0"]),
+    ("Mozilla Public License Version 2.0\n==================================\n\n1. Definitions", ["MPL-2.0"]),
+    ("Eclipse Public License - v 2.0\n\nTHE ACCOMPANYING PROGRAM", ["EPL-2.0"]), ("Licensed under the EUPL v. 1.2", ["EUPL-1.2"]),
+    ("Boost Software License - Version 1.0 - August 17th, 2003\n\nPermission", ["BSL-1.0"]), ("SPDX-License-Identifier: 0BSD", ["0BSD"]),
+    ("Released under the Artistic License 2.0.", ["Artistic-2.0"]), ("SIL OPEN FONT LICENSE Version 1.1 - 26 February 2007", ["OFL-1.1"]),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999", ["LGPL-2.1"]), ("Licensed under the PostgreSQL License", ["PostgreSQL"]),
+    (licences.SENTENCES["zlib-grant"], ["Zlib"]), ("SPDX-License-Identifier: MIT-0", ["MIT-0"]), ("MOZILLA PUBLIC LICENSE\nVersion 1.1", ["MPL-1.1"]),
+    ("The name of the game may not matter. See the licence or not, this or that.", [])])
+def test_licence_texts_and_notices(corpus, text, found):
+    assert sorted(licences.scan_licences(corpus([text])).first().licences) == found
+
+
+def test_automata_know_the_substrings_of_their_language():
+    samples = {"x": "abab abba", "y": "zażółć gęślą", "z": "a"}
+    parser = languages.CrossParser(samples)
+    for text in ["abba", "ab ab", "żółć", "zab", "q", "aa"]:
+        for i, lang in enumerate(parser.languages):
+            known, phrases = languages.letters(pa.array([samples[lang]]))[0].astype(np.uint8).tobytes(), 1
+            rest, held = languages.letters(pa.array([text]))[0].astype(np.uint8).tobytes(), b""
+            for k in range(len(rest)):  # a phrase ends where the sample doesn't hold it with the next symbol
+                if held + rest[k:k + 1] in known:
+                    held += rest[k:k + 1]
+                else:
+                    phrases, held = phrases + 1, rest[k:k + 1] if rest[k:k + 1] in known else b""
+            assert parser.costs(pa.array([text]))[0, i] == pytest.approx(phrases * np.log2(len(known) + 2) / len(rest))
+
+
+def test_two_hundred_languages_fit_a_worker():
+    rng = np.random.default_rng(3)
+    letter = [chr(c) for c in range(0x400, 0x460)]
+    sample = lambda: "".join(rng.choice(letter[k:k + 30] + [" "] * 5) for k in [rng.integers(60)] for _ in range(30_000))
+    parser = languages.CrossParser({str(i): sample() for i in range(4)})
+    held = sum(x.nbytes for x in vars(parser).values() if isinstance(x, np.ndarray))
+    assert held / 4 * 200 < 1e9
+
+
+def test_long_documents_do_not_fill_a_language_sample(corpus):
+    docs = corpus(["long " * 20_000, *["word%s " % chr(97 + i) * 400 for i in range(9)]], lang="x")
+    sample = languages.sample_languages(docs)["x"]
+    assert len(sample) <= 30_000 and all("word" + chr(97 + i) in sample for i in range(9))
+
+
+def test_stages_accept_any_column_name(spark, corpus, prose):
+    texts = [prose(80) for _ in range(12)]
+    docs = corpus(texts, lang=["x", "y"] * 5 + [None, "x"]).withColumn("meta.url", F.lit("u")).withColumn("content-type", F.lit(1)).withColumn("a`b", F.lit("c"))
+    for stage in (quality_rules.good_documents, languages.known_language, near_documents.without_near_copies, mixing.mix_documents):
+        left = stage(docs)
+        assert left.columns == docs.columns and {tuple(r)[-3:] for r in left.collect()} == {("u", 1, "c")}
+
+
+def test_different_texts_that_share_an_id_stay(corpus, prose):
+    a, b, c = prose(60), prose(60), prose(60)
+    docs = corpus([a, b, a, c, c, c]).withColumn("doc_id", F.element_at(F.array(*map(F.lit, (1, 2, 2, 3, 3, 4))), F.col("doc_id").cast("int") + 1).cast("long"))
+    assert sorted((r.doc_id, r.text) for r in near_documents.without_near_copies(docs).collect()) == sorted([(1, a), (2, a), (2, b), (3, c)])
