@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions import text as T
 from tablewash.functions.scan import average_ranks, quantiles
+from tablewash.session import cut_lineage
 
 # Sub-partitions per column for the first round of top-k selection.
 TOPK_SPREAD = 64
@@ -277,12 +278,20 @@ def pearson_by_sums(df: DataFrame, cols: Sequence[str], value=None) -> DataFrame
 
 
 def _spearman(long: DataFrame) -> DataFrame:
-    """``spearman`` per (segment, a, b): the correlation of average ranks, from counts of equal (x, y)."""
+    """``spearman`` per (segment, a, b): the correlation of average ranks, from counts of equal (x, y).
+
+    Both sides are ranked together. Counts and ranks are stored once, as each
+    is read several times and the plan would otherwise repeat itself.
+    """
     keys = ["segment", "a", "b"]
-    cells = long.groupBy(*keys, "x", "y").agg(F.count("*").alias("c"))
-    for side in ("x", "y"):
-        counts = cells.groupBy(*keys, side).agg(F.sum("c").alias("copies"))
-        cells = cells.join(average_ranks(counts, keys, side, "copies", f"r{side}").drop("copies"), [*keys, side])
+    cells = cut_lineage(long.groupBy(*keys, "x", "y").agg(F.count("*").alias("c")), "value_pairs")
+    side = lambda name: F.struct(F.lit(name).alias("side"), F.col(name).alias("value"))
+    counts = cut_lineage(cells.select(*keys, "c", F.inline(F.array(side("x"), side("y"))))
+                         .groupBy(*keys, "side", "value").agg(F.sum("c").alias("copies")), "value_counts")
+    ranks = cut_lineage(average_ranks(counts, [*keys, "side"], "value", "copies", "rank").drop("copies"), "value_ranks")
+    for name in ("x", "y"):
+        ranked = ranks.where(F.col("side") == name).select(*keys, F.col("value").alias(name), F.col("rank").alias(f"r{name}"))
+        cells = cells.join(ranked, [*keys, name])
     n, c, rx, ry = F.sum("c"), F.col("c"), F.col("rx"), F.col("ry")
     # Ranks from 1 to n have the mean (n + 1) / 2, ties or not.
     apart = n * (n + 1.0) * (n + 1.0) / 4

@@ -31,6 +31,11 @@ def _close(a, b, tol=1e-9):
     return b is not None and math.isclose(a, b, rel_tol=tol, abs_tol=tol)
 
 
+def test_correlations_have_a_short_plan(spark, sf001):
+    plan = freedom.profile_correlations_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("Exchange") <= 20
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_correlations_match_pandas(spark, request, which):
     tables = request.getfixturevalue(which)
