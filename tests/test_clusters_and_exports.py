@@ -67,6 +67,11 @@ def test_export_reads_back_unchanged(spark, request, which):
     assert read.count() == sent.count() > 0 and sent.exceptAll(read).count() == 0
 
 
+def test_correlations_by_segment_have_a_short_plan(spark, sf001):
+    plan = freedom.profile_by_segment_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("Exchange") <= 40
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_heart_correlations_by_sex(spark, request, which):
     tables = request.getfixturevalue(which)
