@@ -71,3 +71,20 @@ def test_hot_keys_are_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_rows_with_a_label_are_spread_over_tasks(spark):
+    schema = "id int, label string, c string, lat double, long double"
+    rows = spark.createDataFrame([(i, "A", "x", 1.0, 1.0) for i in range(200)] + [(200, None, None, 1.0, 1.0)], schema)
+    marks = spark.createDataFrame([("B", "y", 1.0, 1.1, 5)], "label string, c string, avg_lat double, avg_long double, listings_count bigint")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        filled = impute.fill_nearest_centroid(rows, marks, "label", ["c"], F.col("lat"), F.col("long"))
+        found = filled.select("id", "label", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r.id: r.label for r in found} == {i: "A" for i in range(200)} | {200: "B"}
+    assert len({r.task for r in found if r.label == "A"}) > 1
