@@ -56,7 +56,8 @@ def _offset(seed: int, source: Column, draw: Column | int = 0) -> Column:
 
 
 def mix_sources(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES,
-                seed: int = 17, draws: int = DRAWS, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+                seed: int = 17, draws: int = DRAWS, id_col: str = "doc_id", source_col: str = "source",
+                lang_col: str | None = None) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies`` to documents with an id, a source and a ``size``.
 
     ``copies`` is how often the mix takes the document: the whole number below
@@ -65,10 +66,13 @@ def mix_sources(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most_copie
     matters for sources of few documents. Documents of size 0 are sampled like
     any other. NULL sources form one source; rows that repeat an id are
     sampled each on their own. An empty table gives an empty result.
+    With ``lang_col``, documents are laid out by language first, so that each
+    language keeps its share of the source's documents.
     """
     targets = source_targets(sized, weights, most_copies, source_col)
     mark = F.xxhash64(id_col)
-    placed = sized.withColumn(BLOCK, F.floor(8 * F.log2(F.col("size") + 1.0)) * SUB_BLOCKS + F.pmod(mark, F.lit(SUB_BLOCKS))) \
+    block = F.floor(8 * F.log2(F.col("size") + 1.0)) * SUB_BLOCKS + F.pmod(mark, F.lit(SUB_BLOCKS))
+    placed = sized.withColumn(BLOCK, F.struct(F.col(lang_col).alias("lang"), block.alias("block")) if lang_col else block) \
         .withColumn("__place", F.struct(F.col("size"), mark, F.col(id_col)))
     ranked = running_total(placed, [source_col], "__place", "__rank").drop("__place")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
@@ -87,9 +91,9 @@ def mix_sources(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most_copie
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES,
                   seed: int = 17) -> DataFrame:
-    """The documents of the mix: every row of ``docs`` as often as it is taken."""
-    sized = cut_lineage(docs.select("doc_id", "source", n_words(F.col("text")).alias("size")), "document_sizes")
-    taken = mix_sources(sized, weights, most_copies, seed).groupBy("doc_id").agg(
+    """The documents of the mix: every row of ``docs`` as often as it is taken; languages keep their share of each source."""
+    sized = cut_lineage(docs.select("doc_id", "source", "lang", n_words(F.col("text")).alias("size")), "document_sizes")
+    taken = mix_sources(sized, weights, most_copies, seed, lang_col="lang").groupBy("doc_id").agg(
         F.sum("copies").alias("__copies"), F.count("*").alias("__rows"))
     share = F.ceil(F.col("__copies") / F.col("__rows")).cast("int")
     return join_totals(docs, taken, ["doc_id"]).where("__copies > 0") \

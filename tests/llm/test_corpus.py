@@ -294,3 +294,14 @@ def test_different_texts_that_share_an_id_stay(corpus, prose):
     a, b, c = prose(60), prose(60), prose(60)
     docs = corpus([a, b, a, c, c, c]).withColumn("doc_id", F.element_at(F.array(*map(F.lit, (1, 2, 2, 3, 3, 4))), F.col("doc_id").cast("int") + 1).cast("long"))
     assert sorted((r.doc_id, r.text) for r in near_documents.without_near_copies(docs).collect()) == sorted([(1, a), (2, a), (2, b), (3, c)])
+
+
+def test_mix_keeps_the_share_of_each_language(spark):
+    # Made-up texts of one size, so that the mix differs by language alone.
+    rows = [(i, "b" if i % 2 else "a", "one two three four", "defs"[i * i % 11 % 4]) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, lang string")
+    taken = {(r.source, r.lang): r["count"] for r in mixing.mix_documents(docs).groupBy("source", "lang").count().collect()}
+    for source in "ab":
+        held = [r[3] for r in rows if r[1] == source]
+        rate = sum(n for (s, _), n in taken.items() if s == source) / len(held)
+        assert all(abs(taken.get((source, lang), 0) - rate * held.count(lang)) < 1.1 for lang in set(held))
