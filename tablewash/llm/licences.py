@@ -146,8 +146,8 @@ NAMED = {
 }
 # In a line with an SPDX expression: "or" and "and" between licences, an exception, and the mark for later versions.
 _IN_SPDX = r"(?<=SPDX-License-Identifier:[^\n]{0,300})"
-SPDX_PARTS = {rf"[ \t)]{1,4}(?:OR|AND)[ \t(]+{_IN_SPDX}": "\n\nSPDX-License-Identifier: ",
-              rf"[ \t]{1,4}WITH[ \t]+[\w.-]+{_IN_SPDX}": "", rf"(?<=[0-9])\+{_IN_SPDX}": " or later"}
+SPDX_PARTS = {rf"[ \t)]{{1,4}}(?:OR|AND)[ \t(]+{_IN_SPDX}": "\n\nSPDX-License-Identifier: ",
+              rf"[ \t]{{1,4}}WITH[ \t]+[\w.-]+{_IN_SPDX}": "", rf"(?<=[0-9])\+{_IN_SPDX}": " or later"}
 # A line that gives nothing but the identifier of a licence.
 SPDX_LINE = r"(SPDX-License-Identifier):[ \t]*([^\n]*)"
 # Sentences end at a stop before white space, at an empty line, at the end of a comment, and where a notice starts on a
