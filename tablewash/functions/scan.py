@@ -85,7 +85,7 @@ def average_ranks(counts: DataFrame, keys: Sequence[str], value: str, count_col:
     totals = staged.groupBy(*keys, "__bkt").agg(F.sum(count_col).alias("__bt"))
     earlier = Window.partitionBy(*keys).orderBy("__bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "__bkt", F.coalesce(F.sum("__bt").over(earlier), F.lit(0)).alias("__off"))
-    joined = staged.join(offsets, keys + ["__bkt"])
+    joined = staged.join(offsets.hint("merge"), keys + ["__bkt"])  # many groups have many ranges
     upto = Window.partitionBy(*keys, "__bkt").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     cum = F.col("__off") + F.sum(count_col).over(upto)
     return joined.withColumn(out, cum - (F.col(count_col) - 1) / 2.0).drop("__bkt", "__off")

@@ -291,7 +291,8 @@ def _spearman(long: DataFrame) -> DataFrame:
     ranks = cut_lineage(average_ranks(counts, [*keys, "side"], "value", "copies", "rank").drop("copies"), "value_ranks")
     for name in ("x", "y"):
         ranked = ranks.where(F.col("side") == name).select(*keys, F.col("value").alias(name), F.col("rank").alias(f"r{name}"))
-        cells = cells.join(ranked, [*keys, name])
+        # Stored ranks look small by their file size; a merge join keeps them from being gathered.
+        cells = cells.join(ranked.hint("merge"), [*keys, name])
     n, c, rx, ry = F.sum("c"), F.col("c"), F.col("rx"), F.col("ry")
     # Ranks from 1 to n have the mean (n + 1) / 2, ties or not.
     apart = n * (n + 1.0) * (n + 1.0) / 4

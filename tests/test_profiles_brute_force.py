@@ -34,6 +34,7 @@ def _close(a, b, tol=1e-9):
 def test_correlations_have_a_short_plan(spark, sf001):
     plan = freedom.profile_correlations_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert 0 < plan.count("Exchange") <= 20
+    assert plan.count("SortMergeJoin") >= 2  # the ranks of both sides
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
