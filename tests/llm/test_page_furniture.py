@@ -39,3 +39,15 @@ def test_pages_of_furniture_are_rejected(corpus, prose):
     menu = "\n".join(f"Our services in all regions {word}" for word in prose(12).split())
     kept = quality_rules.judge_documents(corpus([f"{menu}\n{prose(5)}" for _ in range(40)])).where("kept").count()
     assert kept <= 1
+
+
+def test_a_stray_common_line_saves_no_furniture(corpus, prose):
+    texts = [f"Home | News | Contact\nSign in\n{prose(60)}\nRead more below\n{prose(30)}\nAll rights reserved" for _ in range(40)]
+    after = [r.text for r in quality_rules.good_documents(corpus(texts)).orderBy("doc_id").collect()]
+    assert sum(a == "\n".join(t.split("\n")[2:5]) for a, t in zip(after, texts)) >= 37
+
+
+def test_furniture_all_over_a_page_is_rejected(corpus, prose):
+    menu = "\n".join(f"Our services in all regions {word}" for word in prose(4).split())
+    pages = ["\n".join(f"{menu}\n{prose(5)}" for _ in range(6)) for _ in range(40)]
+    assert quality_rules.judge_documents(corpus(pages), most_repeated=1).where("kept").count() <= 4
