@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewash.llm import packing, token_counts, token_files
 from tablewash.llm.pieces import tokenizer_path
+from tablewash.llm.ragged import text_slices
 from tablewash.session import run_dir
 
 # Made-up fragments that make splitting and normalising hard.
@@ -132,3 +133,11 @@ def test_empty_table(spark, corpus):
 
 def test_tokenizer_folder_can_be_given():
     assert tokenizer_path("x.json", "/some/folder") == os.path.join("/some/folder", "x.json")
+
+
+def test_workers_hold_little_text_at_a_time():
+    """Arrays many times the size of a slice are made from it, in every worker of a machine."""
+    batch = pa.record_batch([pa.array(range(4000)), pa.array(["word " * 200] * 4000)], ["id", "text"])
+    parts = list(text_slices([batch], 1))
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+    assert max(part.num_rows for part in parts) * 1000 <= 1 << 20
