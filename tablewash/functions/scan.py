@@ -69,26 +69,32 @@ def position_in_group(df: DataFrame, keys: Sequence[str], order_col: str, out: s
 def average_ranks(counts: DataFrame, keys: Sequence[str], value: str, count_col: str, out: str,
                   buckets: int = 1024) -> DataFrame:
     """Average rank (ties share the mean of their positions) of each distinct
-    ``value`` within ``keys``, from a table of (keys, value, count) rows.
+    ``value`` within ``keys``, from a table of (keys, value, count) rows."""
+    return average_ranks_by_counts(counts, keys, value, {count_col: out}, buckets)
+
+
+def average_ranks_by_counts(counts: DataFrame, keys: Sequence[str], value: str, outs: Mapping[str, str],
+                            buckets: int = 1024) -> DataFrame:
+    """:func:`average_ranks` for several count columns at once, each with the name of its ranks in ``outs``.
 
     Each group's value range is cut into ``buckets`` equal-width ranges, so a
     group with billions of distinct values is ranked by many tasks: rows are
     ranked inside their (group, range) and offset by the running total of the
     earlier ranges, which has at most ``buckets`` rows per group.
     """
-    keys = list(keys)
+    keys, before = list(keys), {c: f"__off{i}" for i, c in enumerate(outs)}
     bounds = counts.groupBy(*keys).agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"))
     width = (F.col("__hi") - F.col("__lo")) / F.lit(buckets)
     bucket = F.when(width > 0, F.least(F.floor((F.col(value) - F.col("__lo")) / width),
                                        F.lit(buckets - 1))).otherwise(F.lit(0))
     staged = counts.join(bounds, keys).withColumn("__bkt", bucket.cast("int")).drop("__lo", "__hi")
-    totals = staged.groupBy(*keys, "__bkt").agg(F.sum(count_col).alias("__bt"))
+    totals = staged.groupBy(*keys, "__bkt").agg(*[F.sum(c).alias(c) for c in outs])
     earlier = Window.partitionBy(*keys).orderBy("__bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "__bkt", F.coalesce(F.sum("__bt").over(earlier), F.lit(0)).alias("__off"))
+    offsets = totals.select(*keys, "__bkt", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(off) for c, off in before.items()])
     joined = staged.join(offsets.hint("merge"), keys + ["__bkt"])  # many groups have many ranges
     upto = Window.partitionBy(*keys, "__bkt").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = F.col("__off") + F.sum(count_col).over(upto)
-    return joined.withColumn(out, cum - (F.col(count_col) - 1) / 2.0).drop("__bkt", "__off")
+    ranks = {out: F.col(before[c]) + F.sum(c).over(upto) - (F.col(c) - 1) / 2.0 for c, out in outs.items()}
+    return joined.withColumns(ranks).drop("__bkt", *before.values())
 
 
 def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions import text as T
-from tablewash.functions.scan import average_ranks, quantiles
+from tablewash.functions.joins import join_totals
+from tablewash.functions.scan import average_ranks_by_counts, quantiles
 from tablewash.session import cut_lineage
 
 # Sub-partitions per column for the first round of top-k selection.
@@ -277,29 +278,19 @@ def pearson_by_sums(df: DataFrame, cols: Sequence[str], value=None) -> DataFrame
     return one.select(F.inline(F.array(*items)))
 
 
-def _spearman(long: DataFrame) -> DataFrame:
-    """``spearman`` per (segment, a, b): the correlation of average ranks, from counts of equal (x, y).
+def _ranked_rows(rows: DataFrame, width: int) -> DataFrame:
+    """Per row of ``segment``, ``row`` and ``values``, its present ``cells``: column index ``a``, ``value`` and ``ranks``.
 
-    Both sides are ranked together. Counts and ranks are stored once, as each
-    is read several times and the plan would otherwise repeat itself.
+    ``ranks[b]`` is the value's average rank among the segment's rows that have column ``b`` as well.
     """
-    keys = ["segment", "a", "b"]
-    cells = cut_lineage(long.groupBy(*keys, "x", "y").agg(F.count("*").alias("c")), "value_pairs")
-    side = lambda name: F.struct(F.lit(name).alias("side"), F.col(name).alias("value"))
-    counts = cut_lineage(cells.select(*keys, "c", F.inline(F.array(side("x"), side("y"))))
-                         .groupBy(*keys, "side", "value").agg(F.sum("c").alias("copies")), "value_counts")
-    ranks = cut_lineage(average_ranks(counts, [*keys, "side"], "value", "copies", "rank").drop("copies"), "value_ranks")
-    for name in ("x", "y"):
-        ranked = ranks.where(F.col("side") == name).select(*keys, F.col("value").alias(name), F.col("rank").alias(f"r{name}"))
-        # Stored ranks look small by their file size; a merge join keeps them from being gathered.
-        cells = cells.join(ranked.hint("merge"), [*keys, name])
-    n, c, rx, ry = F.sum("c"), F.col("c"), F.col("rx"), F.col("ry")
-    # Ranks from 1 to n have the mean (n + 1) / 2, ties or not.
-    apart = n * (n + 1.0) * (n + 1.0) / 4
-    spread = F.sqrt(F.sum(c * rx * rx) - apart) * F.sqrt(F.sum(c * ry * ry) - apart)
-    varied = (F.min(rx) < F.max(rx)) & (F.min(ry) < F.max(ry))
-    r = F.least(F.greatest(F.try_divide(F.sum(c * rx * ry) - apart, spread), F.lit(-1.0)), F.lit(1.0))
-    return cells.groupBy(*keys).agg(F.when(varied, r).alias("spearman"))
+    cells = rows.select("segment", "row", "values", F.posexplode("values").alias("a", "value")).where(F.col("value").isNotNull())
+    present = {f"n{b}": f"r{b}" for b in range(width)}
+    counts = cells.groupBy("segment", "a", "value").agg(*[F.count(F.col("values")[b]).alias(n) for b, n in enumerate(present)])
+    ranks = average_ranks_by_counts(counts, ["segment", "a"], "value", present) \
+        .select("segment", "a", "value", F.array(*present.values()).alias("ranks"))
+    # Repetitive ranks look small when compressed; a merge join keeps them from being gathered.
+    ranked = join_totals(cells.drop("values"), ranks.hint("merge"), ["segment", "a", "value"])
+    return ranked.groupBy("segment", "row").agg(F.array_sort(F.collect_list(F.struct("a", "value", "ranks"))).alias("cells"))
 
 
 def segment_profile(df: DataFrame, cols: Sequence[str], segment: Column, value=None) -> DataFrame:
@@ -307,18 +298,23 @@ def segment_profile(df: DataFrame, cols: Sequence[str], segment: Column, value=N
 
     Both use the segment's rows where both values are present; ``n`` counts
     them, and every pair of every segment has a row, even where ``n`` is 0.
-    Rows become counts of equal values before anything is joined. For Pearson
-    alone, :func:`pearson_by_sums` needs no row per input row and pair.
+    A row is shuffled once per column; its pairs are summed up where they arise.
     """
     value = value or (lambda c: T.parse_double(F.col(f"`{c}`").cast("string")))
     # In a struct, a NULL segment equals itself.
-    key = F.struct(segment.alias("segment")).alias("segment")
-    long, keys = _pairs_long(df, cols, value, [key]), ["segment", "a", "b"]
-    stats = long.groupBy(*keys).agg(F.count("*").alias("n"), _pearson(F.col("x"), F.col("y")).alias("pearson"))
-    a, b = _pair_indexes(len(cols))
-    every = df.select(key).distinct().select("segment", F.inline(F.arrays_zip(a.alias("a"), b.alias("b"))))
+    rows = cut_lineage(df.select(F.struct(segment.alias("segment")).alias("segment"), F.monotonically_increasing_id().alias("row"),
+                                 F.array(*[value(c) for c in cols]).alias("values")), "numeric_rows")
+    pair = lambda e, f: F.struct(e["a"].alias("a"), f["a"].alias("b"), e["value"].alias("x"), f["value"].alias("y"),
+                                 e["ranks"][f["a"]].alias("rx"), f["ranks"][e["a"]].alias("ry"))
+    later = lambda i: F.slice("cells", i + 2, F.size("cells"))
+    pairs = F.flatten(F.transform("cells", lambda e, i: F.transform(later(i), lambda f: pair(e, f))))
+    keys = ["segment", "a", "b"]
+    stats = _ranked_rows(rows, len(cols)).select("segment", F.inline(pairs)).groupBy(*keys).agg(
+        F.count("*").alias("n"), _pearson(F.col("x"), F.col("y")).alias("pearson"), _pearson(F.col("rx"), F.col("ry")).alias("spearman"))
+    every = rows.select("segment").distinct().select("segment", F.explode(F.sequence(F.lit(0), F.lit(len(cols) - 1))).alias("a")) \
+        .where(F.col("a") < len(cols) - 1).select("*", F.explode(F.sequence(F.col("a") + 1, F.lit(len(cols) - 1))).alias("b"))
     names = F.array(*[F.lit(c) for c in cols])
-    return every.join(stats, keys, "left").join(_spearman(long), keys, "left").fillna(0, ["n"]).select(
+    return every.join(stats, keys, "left").fillna(0, ["n"]).select(
         "segment.segment", names[F.col("a")].alias("column_a"), names[F.col("b")].alias("column_b"), "n", "pearson", "spearman")
 
 

@@ -55,6 +55,14 @@ def test_pairs_without_common_rows_are_listed(spark):
         assert {(r.column_a, r.column_b): r.n for r in found.collect()} == {("a", "b"): 0, ("a", "c"): 2, ("b", "c"): 1}
 
 
+def test_correlations_store_no_row_per_pair(spark, monkeypatch):
+    stored, cut = [], profile.cut_lineage
+    monkeypatch.setattr(profile, "cut_lineage", lambda df, name: stored.append(df.count()) or cut(df, name))
+    rows = spark.range(40).select(*[((F.col("id") * k) % 41).cast("string").alias(f"c{k}") for k in range(1, 7)])
+    assert profile.profile_correlations(rows, rows.columns).count() == 15
+    assert sum(stored) <= 40
+
+
 def test_hot_keys_are_split(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
                 "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
