@@ -56,4 +56,6 @@ def detect_dialects(texts: DataFrame, keys: Sequence[str], text_col: str = "text
     dialect = F.struct(F.when(F.col("text").isNotNull(), F.col("d.separator")).alias("separator"), F.when(quoted, F.col("d.quote")).alias("quote"),
                        F.when(F.col("escaped"), F.col("d.escape")).alias("escape"),
                        F.replace(F.replace("line_end", F.lit("\r"), F.lit("CR")), F.lit("\n"), F.lit("LF")).alias("line_end"))
-    return split.groupBy(*keys).agg(F.max_by(dialect, place).alias("found")).select(*keys, "found.*")
+    # Judged before they are grouped, since grouping sorts its rows: these no longer hold the texts.
+    judged = split.select(*keys, dialect.alias("__dialect"), place.alias("__place"))
+    return judged.groupBy(*keys).agg(F.max_by("__dialect", "__place").alias("found")).select(*keys, "found.*")

@@ -89,3 +89,12 @@ def test_dialects_of_texts(spark):
     texts = spark.createDataFrame([(i, t, 0) for i, (t, _) in enumerate(DIALECTS)], "id int, text string, quote int")
     assert [tuple(r)[1:] for r in detect_dialects(texts, ["id"]).orderBy("id").collect()] == [d for _, d in DIALECTS]
     assert detect_dialects(texts.limit(0), ["id"]).collect() == []
+
+
+def test_dialects_sort_no_texts(spark):
+    def steps(plan):
+        below = plan.children()
+        return [plan] + [s for i in range(below.size()) for s in steps(below.apply(i))]
+    found = detect_dialects(spark.createDataFrame([(1, "a,b")], "id int, text string"), ["id"])
+    sorts = [s.output().toString() for s in steps(found._jdf.queryExecution().executedPlan().executedPlan()) if s.nodeName() == "Sort"]
+    assert sorts and not any("text#" in s or "bare#" in s for s in sorts)
