@@ -59,6 +59,17 @@ def test_clusters_across_cells_and_through_chains(spark):
     assert got == want and got
 
 
+def test_only_listings_with_shared_names_and_price_are_compared(spark, monkeypatch):
+    # Made-up listings: two near copies, one far away, two with names of their own.
+    rows = [(1, "Loft", "1.0"), (2, "loft", "1.0001"), (3, "Loft", "9.0"), (4, "Attic", "1.0"), (5, "Cellar", "1.0")]
+    df = spark.createDataFrame(rows, "id long, airbnb_name string, geo_lat string").selectExpr(
+        "*", "'Ann' host_name", "'2.0' geo_long", "'$10' price", "string(null) service_fee")
+    compared, near = [], L.near_places
+    monkeypatch.setattr(L, "near_places", lambda places: compared.extend(r.id for r in places.collect()) or near(places))
+    assert sorted(map(tuple, L.duplicate_clusters(df).collect())) == [(1, 1, 2), (2, 1, 2)]
+    assert sorted(compared) == [1, 2, 3]
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_export_reads_back_unchanged(spark, request, which):
     tables = request.getfixturevalue(which)
