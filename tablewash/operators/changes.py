@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.session import cut_lineage
+
 BLOCK_IDS = 4096
 
 
@@ -24,6 +26,7 @@ def snapshot_changes(old: DataFrame, new: DataFrame, id_col: str = "id") -> Data
         whole = F.xxhash64(id_col, *[f"cells.`{c}`" for c in columns], *[F.col(f"cells.`{c}`").isNull() for c in columns])
         return texts(df).groupBy("block").agg(F.struct(F.count("*"), F.bit_xor(whole), F.sum(whole.cast("decimal(20,0)"))).alias(name))
     differing = hashes(old, "a").join(hashes(new, "b"), "block", "full").where(~F.col("a").eqNullSafe(F.col("b"))).select("block")
+    differing = cut_lineage(differing, "changed_blocks")  # once stored, it is known to be small, and no row is shuffled to find its block
     side = lambda df, name: texts(df).join(differing, "block", "left_semi").select(id_col, F.col("cells").alias(name))
     both = side(old, "before").join(side(new, "after"), id_col, "full")
     whole_row = F.when(F.col("after").isNull(), "removed").when(F.col("before").isNull(), "added")

@@ -116,3 +116,9 @@ def test_changes_turn_the_old_snapshot_into_the_new(spark):
         (i, "changed", c, text(old[i][c]), text(new[i][c])) for i in old.keys() & new.keys() for c in ("a", "b.c") if old[i][c] != new[i][c]}
     assert {tuple(r) for r in changes} == expected and len(changes) == len(expected) > 50
     assert snapshot_changes(before, before).count() == 0
+
+
+def test_snapshots_are_shuffled_once(spark):
+    before, after = (spark.createDataFrame([(1, v)], "id long, a string") for v in "xy")
+    plan = snapshot_changes(before, after)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
