@@ -278,6 +278,16 @@ def pearson_by_sums(df: DataFrame, cols: Sequence[str], value=None) -> DataFrame
     return one.select(F.inline(F.array(*items)))
 
 
+def _spearman(rx: Column, ry: Column) -> Column:
+    """Correlation of average ranks over the ranked rows. Sums of ranks are exact, so unrelated sides give exactly 0."""
+    n = F.count(rx)
+    # Ranks from 1 to n have the mean (n + 1) / 2, ties or not.
+    apart = n * (n + 1.0) * (n + 1.0) / 4
+    spread = F.sqrt(F.sum(rx * rx) - apart) * F.sqrt(F.sum(ry * ry) - apart)
+    varied = (F.min(rx) < F.max(rx)) & (F.min(ry) < F.max(ry))
+    return F.when(varied, F.least(F.greatest(F.try_divide(F.sum(rx * ry) - apart, spread), F.lit(-1.0)), F.lit(1.0)))
+
+
 def _ranked_rows(rows: DataFrame, width: int) -> DataFrame:
     """Per row of ``segment``, ``row`` and ``values``, its present ``cells``: column index ``a``, ``value`` and ``ranks``.
 
@@ -310,7 +320,7 @@ def segment_profile(df: DataFrame, cols: Sequence[str], segment: Column, value=N
     pairs = F.flatten(F.transform("cells", lambda e, i: F.transform(later(i), lambda f: pair(e, f))))
     keys = ["segment", "a", "b"]
     stats = _ranked_rows(rows, len(cols)).select("segment", F.inline(pairs)).groupBy(*keys).agg(
-        F.count("*").alias("n"), _pearson(F.col("x"), F.col("y")).alias("pearson"), _pearson(F.col("rx"), F.col("ry")).alias("spearman"))
+        F.count("*").alias("n"), _pearson(F.col("x"), F.col("y")).alias("pearson"), _spearman(F.col("rx"), F.col("ry")).alias("spearman"))
     every = rows.select("segment").distinct().select("segment", F.explode(F.sequence(F.lit(0), F.lit(len(cols) - 1))).alias("a")) \
         .where(F.col("a") < len(cols) - 1).select("*", F.explode(F.sequence(F.col("a") + 1, F.lit(len(cols) - 1))).alias("b"))
     names = F.array(*[F.lit(c) for c in cols])
