@@ -63,6 +63,16 @@ def test_correlations_store_no_row_per_pair(spark, monkeypatch):
     assert sum(stored) <= 40
 
 
+def test_small_lookups_move_no_rows(spark):
+    rows = spark.createDataFrame([("a", "x", 1), ("a", None, None), (None, None, 4), ("b", "y", 3)], "k string, v string, n int")
+    fills = {impute.fill_from_lookup(rows, "k", "v"): "xx y", impute.fill_group_mode(rows, "k", ["v"]): "xx y",
+             impute.fill_group_median(rows, "k", "n"): "1143", impute.fill_group_mean(rows, "k", {"n": F.col("n").cast("decimal(9,2)")}): "1143"}
+    for filled, want in fills.items():
+        assert "SortMergeJoin" not in filled._jdf.queryExecution().executedPlan().toString()
+        column = "n" if want == "1143" else "v"
+        assert [r[column] for r in filled.collect()] == [int(c) if c.isdigit() else c.strip() or None for c in want]
+
+
 def test_hot_keys_are_split(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
                 "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
